@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from alertwell.functions.avro import PacketError, PacketReader, SchemaMismatch, classify, count_records
+from alertwell.session import ship_package
 
 # Extra columns the decoder can add next to the payload.
 RECORDS = "records"  # records over all blocks of the packet
@@ -87,6 +88,7 @@ def decode_packets(
     all_arrow = to_arrow_type(T.ArrayType(payload, True)) if all_records else None
     fail = on_error == "fail"
     ordered = messages.select(*pass_names, value_col)
+    ship_package(messages.sparkSession)
 
     def decode(batches):
         reader = PacketReader(payload)
@@ -162,6 +164,7 @@ def classify_packets(messages: DataFrame, value_col: str = "value") -> DataFrame
             arrays.append(pa.array(reasons, type=pa.string()))
             yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
 
+    ship_package(messages.sparkSession)
     return messages.select(*pass_names, value_col).mapInArrow(run, out_schema)
 
 
@@ -195,4 +198,5 @@ def header_schemas(messages: DataFrame, value_col: str = "value") -> DataFrame:
             arrays += [pa.array(texts, type=pa.string()), pa.array(digests, type=pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
 
+    ship_package(messages.sparkSession)
     return messages.select(*pass_names, value_col).mapInArrow(run, out_schema)

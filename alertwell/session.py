@@ -21,6 +21,8 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (set locally if unset)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
@@ -56,3 +58,33 @@ def configure(spark: SparkSession) -> SparkSession:
     # Packets can reach tens of kilobytes; keep Arrow batches to the decoder small.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the session's Python workers, once per application.
+
+    Python functions that run on executors (the decode jobs) are pickled by
+    reference to this package, so each worker must be able to import it. A
+    zip of the package is added with ``addPyFile``; Spark copies it to every
+    executor, including executors that join later.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = new_workspace(spark, "pyfiles").removeprefix("file:")
+    target = os.path.join(folder, "alertwell.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
