@@ -23,6 +23,12 @@ def timestamp_millis() -> Column:
     )
 
 
+def hour_floor(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour).cast("bigint") * hour)
+
+
 def envelope_columns() -> list[Column]:
     return [
         F.col("topic"),
@@ -38,4 +44,4 @@ def project_envelope(messages: DataFrame, *keep: str) -> DataFrame:
     return messages.select(*envelope_columns(), *[F.col(c) for c in keep])
 
 
-__all__ = ["ENVELOPE_NAMES", "envelope_columns", "project_envelope", "timestamp_millis", "timestamp_type"]
+__all__ = ["ENVELOPE_NAMES", "envelope_columns", "hour_floor", "project_envelope", "timestamp_millis", "timestamp_type"]

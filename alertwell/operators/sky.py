@@ -131,16 +131,16 @@ def connected_components(
     )
     labels = vertices.select(F.col("id"), F.col("id").alias("label"))
     for rnd in range(max_rounds):
-        nbr = both.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
+        nbr = both.join(labels.select(F.col("id").alias("b"), "label"), "b").select(F.col("a").alias("id"), "label")
         proposed = labels.unionByName(nbr).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (
-            proposed.alias("p")
-            .join(proposed.alias("q"), F.col("p.label") == F.col("q.id"), "left")
-            .select(F.col("p.id").alias("id"), F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"))
+        hop = proposed.select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        jumped = proposed.join(hop, "label", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
         )
         if checkpoint_every and (rnd + 1) % checkpoint_every == 0:
             jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
+        old = labels.select(F.col("id").alias("old_id"), F.col("label").alias("old"))
+        changed = jumped.join(old, F.col("id") == F.col("old_id")).where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
             return labels.withColumnRenamed("label", "group_id")

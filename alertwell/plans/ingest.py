@@ -154,10 +154,21 @@ def fresh_rows(table_rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per candidate coordinate that the table does not hold yet.
 
     NULL counts as a value in coordinates. Only the table's three coordinate
-    columns are read (column pruning keeps the payload out of the join).
+    columns are read, and only those inside the candidates' offset range per
+    partition take part in the anti-join, so a small publish against a large
+    table shuffles little. The range list has one row per log partition.
     """
     cand = candidates.dropDuplicates(COORDINATE)
-    held = table_rows.select(*[F.col(c).alias(f"_held_{c}") for c in COORDINATE])
+    ranges = cand.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    held = table_rows.select(*COORDINATE)
+    in_range = held.join(F.broadcast(ranges), ["topic", "partition"]).where(
+        F.col("offset").between(F.col("_lo"), F.col("_hi"))
+    )
+    # Coordinates with a NULL part never fall in a range; keep them for the null-safe match.
+    held = in_range.select(*COORDINATE).unionByName(
+        held.where(F.col("topic").isNull() | F.col("partition").isNull() | F.col("offset").isNull())
+    )
+    held = held.select(*[F.col(c).alias(f"_held_{c}") for c in COORDINATE])
     cond = [cand[c].eqNullSafe(held[f"_held_{c}"]) for c in COORDINATE]
     return cand.join(held, cond, "left_anti")
 
@@ -255,6 +266,7 @@ def drain_stream(
     trigger: dict | None = None,
     publish_each_batch: bool = False,
     on_batch=None,
+    publish_after: bool = True,
 ):
     """Ingests a log stream on the project's checkpoint, then publishes.
 
@@ -265,7 +277,8 @@ def drain_stream(
     checkpoint, so the next drain reads only newer messages. With
     ``publish_each_batch`` each micro-batch is also published (for a
     long-running query). Returns the started query when ``trigger`` is given,
-    else the publish summary after the drain.
+    else the publish summary after the drain (no publish when
+    ``publish_after`` is false: the batches stay staged).
     """
     if not spark.catalog.tableExists(lake.table(project)):
         raise ValueError(f"table {lake.table(project)} does not exist; run setup first")
@@ -288,8 +301,77 @@ def drain_stream(
         return writer.trigger(**trigger).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    if not publish_after:
+        return {"runs": [], "published": 0}
     return publish(spark, lake, project)
 
 
 def now_utc() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
+
+
+# ---------------------------------------------------------------------------
+# Table maintenance
+
+
+def schema_listing(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """(position, column_name, data_type) of each top-level column; types in lower-case Spark text."""
+    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields, start=1)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
+def publish_run(spark: SparkSession, lake: Lake, project: str, run_id: str) -> None:
+    """Plain append of one staged run to the table by column name, in a single write.
+
+    Unlike ``publish`` it does not skip rows the table already holds:
+    repeating it appends the run again.
+    """
+    table, stage = lake.table(project), lake.stage(project)
+    if not spark.catalog.tableExists(table):
+        raise ValueError(f"table {table} does not exist; run setup first")
+    spark.catalog.refreshTable(stage)
+    append(spark, table, spark.table(stage).where(F.col("ingest_run") == F.lit(run_id)).drop(*STAGE_PARTITIONS))
+
+
+def clean_run(spark: SparkSession, lake: Lake, project: str, run_id: str) -> int:
+    """Drops one run's staged rows and files; other runs, even near-equal ids, stay."""
+    return drop_stage_runs(spark, lake.stage(project), [run_id])
+
+
+def dedup_rewrite(spark: SparkSession, lake: Lake, project: str) -> int:
+    """Rewrites a table so each coordinate appears once; fails, unchanged, if copies differ.
+
+    Only rows of repeated coordinates are shuffled for the dedup (the set of
+    repeated coordinates is small and broadcast by adaptive execution). The
+    new contents are written in full under a new name and swapped in by
+    renames, so readers see the old or the new table, never part of either.
+    Returns the number of rows removed.
+    """
+    from alertwell.plans.table_reports import duplicate_coordinates, prefixed, coordinate_match
+
+    table = lake.table(project)
+    rows = spark.table(table)
+    dups = duplicate_coordinates(rows).cache()
+    try:
+        bad = dups.where(~F.col("identical")).select(*COORDINATE).limit(1).collect()
+        if bad:
+            raise ValueError(f"copies of coordinate {tuple(bad[0])} differ; table left unchanged")
+        removed = dups.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+        if removed == 0:
+            return 0
+        d = prefixed(dups.select(*COORDINATE))
+        single = rows.join(d, coordinate_match(rows, d), "left_anti")
+        repeated = rows.join(d, coordinate_match(rows, d), "left_semi").dropDuplicates(COORDINATE)
+        fresh = single.unionByName(repeated)
+        new_name = f"`{lake.namespace}`.`{project}__rewrite`"
+        old_name = f"`{lake.namespace}`.`{project}__replaced`"
+        spark.sql(f"DROP TABLE IF EXISTS {new_name}")
+        fresh.write.format(lake.provider).saveAsTable(new_name)
+        spark.sql(f"ALTER TABLE {table} RENAME TO {old_name}")
+        spark.sql(f"ALTER TABLE {new_name} RENAME TO {table}")
+        spark.sql(f"DROP TABLE {old_name}")
+        if snapshot_exists(spark, lake.snapshot_path(project)) is False:
+            write_snapshot(spark, table, lake.snapshot_path(project))
+        return int(removed)
+    finally:
+        dups.unpersist()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alertwell.operators.envelope import envelope_columns
+from alertwell.operators.envelope import envelope_columns, hour_floor
 from alertwell.plans.common import log_of, project_topic_map, read_table, table_path, topics_of
 from alertwell.sources.log import is_valid, peek, subscribed, valid_messages
 
@@ -100,12 +100,6 @@ FROM alert_log WHERE "timestampType" <> -1 GROUP BY 1, 2, 3
 """
 
 
-def hour_floor(ts: Column) -> Column:
-    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour).cast("bigint") * hour)
-
-
 def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bytes and offset range per topic, partition and UTC hour of message time."""
     log = log_of(spark, data_dir).where(F.col("timestampType") != -1)
@@ -152,7 +146,7 @@ def late_messages(spark: SparkSession, data_dir: str, limit_seconds: int = 3600,
         carried, ["topic", "partition", "blk"]
     )
     prior = F.greatest("local_max", "carry")
-    lateness = (F.unix_micros(prior) - F.unix_micros("timestamp")) / F.lit(1e6)
+    lateness = (F.unix_micros("prior_max") - F.unix_micros("timestamp")) / F.lit(1e6)
     return (
         ranked.select("topic", "partition", "offset", "timestamp", prior.alias("prior_max"))
         .where(F.col("prior_max").isNotNull())
