@@ -21,6 +21,14 @@ from alertwell.sources.log import is_valid, peek, subscribed, valid_messages
 # Scan-level operators
 
 
+SUBSCRIBED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", "timestampType", "timestamp", error IS NOT NULL AS has_error,
+       octet_length(value)::INT AS value_bytes
+FROM alert_log
+WHERE topic IN (SELECT unnest(from_json(topics, '["VARCHAR"]')) FROM topic_lists WHERE project = 'ztf')
+"""
+
+
 def subscribed_messages(spark: SparkSession, data_dir: str, project: str = "ztf") -> DataFrame:
     """Every message of a project's topics with its raw envelope, valid or not."""
     msgs = subscribed(log_of(spark, data_dir), topics_of(spark, data_dir, project))
@@ -35,6 +43,15 @@ def subscribed_messages(spark: SparkSession, data_dir: str, project: str = "ztf"
     )
 
 
+VALID_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", ("timestampType" + 1)::INT AS timestamp_type,
+       CASE WHEN "timestampType" = -1 THEN -1 ELSE floor(epoch_us("timestamp") / 1000)::BIGINT END AS "timestamp"
+FROM alert_log
+WHERE topic IN (SELECT unnest(from_json(topics, '["VARCHAR"]')) FROM topic_lists WHERE project = 'lsst')
+  AND error IS NULL AND octet_length(value) > 0
+"""
+
+
 def valid_envelopes(spark: SparkSession, data_dir: str, project: str = "lsst") -> DataFrame:
     """Valid messages of a project, reduced to the five envelope columns; packets stay closed."""
     msgs = valid_messages(subscribed(log_of(spark, data_dir), topics_of(spark, data_dir, project)))
