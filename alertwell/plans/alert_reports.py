@@ -331,13 +331,21 @@ def alert_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
-def approx_distinct_objects(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Per survey and UTC day of observation: alerts and a HyperLogLog++ estimate of distinct objects."""
+def approx_distinct_objects(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Per survey and UTC day of observation: alerts and an HLL sketch estimate of distinct objects.
+
+    The sketch (``hll_sketch_agg``) keeps an exact list of hashes while a group
+    is small and switches to 2^lg_config_k registers (about 0.4% relative
+    error at 16) once it grows. Map tasks build partial sketches and only
+    those cross the shuffle, so a day holding a third of all alerts costs one
+    sketch per task, not its rows. Sketches are mergeable with
+    ``hll_union_agg`` for coarser rollups.
+    """
     obs = _observations(spark, data_dir)
     day = F.date_from_unix_date(F.floor(F.col("obs_seconds") / F.lit(86400.0)).cast("int"))
     return obs.groupBy("project", day.alias("day")).agg(
         F.count(F.lit(1)).alias("alerts"),
-        F.approx_count_distinct("object", rsd).alias("objects_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("object", lg_config_k)).alias("objects_approx"),
     )
 
 
