@@ -188,6 +188,52 @@ def object_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lsst_object_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lsst object: alerts, distinct sources, first and last mjd, bands, mean position, peak flux.
+
+    The lsst counterpart of ``object_summary``: every aggregate is partial, so
+    a hot object costs one partial row per map task in the shuffle, not its
+    alerts; the distinct sources are de-duplicated on (object, source) first.
+    """
+    payload = (
+        "dia_source struct<source_id:bigint,object_id:bigint,mjd:double,ra:double,dec:double,"
+        "band:string,psf_flux:double>"
+    )
+    rows = decoded(spark, data_dir, "lsst", payload).where(F.col("dia_source.object_id").isNotNull())
+    return rows.groupBy(F.col("dia_source.object_id").alias("object_id")).agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.countDistinct("dia_source.source_id").alias("distinct_sources"),
+        F.min("dia_source.mjd").alias("first_mjd"),
+        F.max("dia_source.mjd").alias("last_mjd"),
+        F.array_sort(F.collect_set("dia_source.band")).alias("bands"),
+        F.avg("dia_source.ra").alias("ra_mean"),
+        F.avg("dia_source.dec").alias("dec_mean"),
+        F.max("dia_source.psf_flux").alias("max_psf_flux"),
+    )
+
+
+def field_night_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ztf field and UTC date of observation: alerts, distinct objects and bands seen.
+
+    A cadence check: how often each field was revisited and in which bands.
+    Alerts without a field or observation time are left out. The distinct
+    object count is exact; Spark de-duplicates (field, night, object) in a
+    shuffle keyed on all three, so one crowded field spreads over many tasks.
+    """
+    payload = "object_id string, candidate struct<jd:double,band:string,field_id:bigint>"
+    rows = decoded(spark, data_dir, "ztf", payload).where(
+        F.col("candidate.field_id").isNotNull() & F.col("candidate.jd").isNotNull()
+    )
+    night = F.date_from_unix_date(
+        F.floor(jd_to_unix_seconds(F.col("candidate.jd")) / F.lit(86400.0)).cast("int")
+    )
+    return rows.groupBy(F.col("candidate.field_id").alias("field_id"), night.alias("night")).agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.countDistinct("object_id").alias("objects"),
+        F.array_sort(F.collect_set("candidate.band")).alias("bands"),
+    )
+
+
 def object_light_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One point per ztf object, jd and band, from detections and their history.
 

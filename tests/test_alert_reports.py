@@ -8,6 +8,7 @@ Spark result must match it row for row.
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import defaultdict
 
@@ -110,6 +111,50 @@ def test_object_summary(spark, folder):
     assert bag(got, 4) == bag(want, 4)
 
 
+def test_lsst_object_summary(spark, folder):
+    rows = rows_of(spark, folder, "lsst", "dia_source struct<source_id:bigint,object_id:bigint,mjd:double,"
+                   "ra:double,dec:double,band:string,psf_flux:double>")
+    per = defaultdict(list)
+    for r in rows:
+        src = r["dia_source"] or {}
+        if src.get("object_id") is not None:
+            per[src["object_id"]].append(src)
+    want = []
+    for obj, srcs in per.items():
+        def vals(name):
+            return [s[name] for s in srcs if s.get(name) is not None]
+
+        ras, decs = vals("ra"), vals("dec")
+        want.append((
+            obj, len(srcs), len(set(vals("source_id"))),
+            min(vals("mjd"), default=None), max(vals("mjd"), default=None), sorted(set(vals("band"))),
+            sum(ras) / len(ras) if ras else None, sum(decs) / len(decs) if decs else None,
+            max(vals("psf_flux"), default=None),
+        ))
+    got = alert_reports.lsst_object_summary(spark, folder).collect()
+    assert want
+    assert bag(got, 4) == bag(want, 4)
+
+
+def test_field_night_coverage(spark, folder):
+    rows = rows_of(spark, folder, "ztf", "object_id string, candidate struct<jd:double,band:string,field_id:bigint>")
+    per = defaultdict(list)
+    for r in rows:
+        c = r["candidate"] or {}
+        if c.get("field_id") is None or c.get("jd") is None:
+            continue
+        seconds = (c["jd"] - 2440587.5) * 86400.0
+        night = datetime.date(1970, 1, 1) + datetime.timedelta(days=math.floor(seconds / 86400.0))
+        per[(c["field_id"], night)].append((r["object_id"], c.get("band")))
+    want = [
+        (field, night, len(xs), len({o for o, _ in xs if o is not None}), sorted({b for _, b in xs if b is not None}))
+        for (field, night), xs in per.items()
+    ]
+    got = alert_reports.field_night_coverage(spark, folder).collect()
+    assert want
+    assert bag(got) == bag(want)
+
+
 def test_object_light_curve(spark, folder):
     rows = rows_of(spark, folder, "ztf", "object_id string, candidate struct<jd:double,band:string,mag:float,"
                    "mag_err:float>, prv_candidates array<struct<jd:double,band:string,mag:float,limit_mag:float>>")
