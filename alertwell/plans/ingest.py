@@ -13,6 +13,7 @@ publish skips coordinates the table already holds, so each message lands once.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from alertwell.operators.tables import (
     write_stage,
 )
 from alertwell.plans.lake import Lake
-from alertwell.sources.log import peek, subscribed, valid_messages
+from alertwell.sources.log import is_valid, peek, subscribed, valid_messages
 
 COMMITS_SCHEMA = T.StructType(
     [
@@ -226,6 +227,7 @@ def ingest_run(
     topics: list[str],
     run_id: str,
     batch_size: int = DEFAULT_BATCH,
+    timings: dict | None = None,
 ) -> dict:
     """One incremental run from the committed positions of the project's group.
 
@@ -234,10 +236,14 @@ def ingest_run(
     ``run_id``, publishes leftovers of earlier runs and the new rows in one
     append, drops the published staging and commits the positions read.
     Fails without appending on a corrupt packet, and without creating
-    anything when the table does not exist.
+    anything when the table does not exist. When ``timings`` is given, the
+    wall-clock seconds of the stage (read, decode, write), publish (append
+    and clean) and commit steps are stored in it.
     """
     if not spark.catalog.tableExists(lake.table(project)):
         raise ValueError(f"table {lake.table(project)} does not exist; run setup first")
+    clock = {} if timings is None else timings
+    start = time.perf_counter()
     payload = pinned_payload(spark, lake, project)
     create_stage(spark, lake.stage(project), lake.table(project), lake.provider)
     todo = unread(subscribed(messages, topics), read_positions(spark, lake, project))
@@ -249,12 +255,55 @@ def ingest_run(
     rows = conformed_rows(bounded.drop("end"), payload)
     staged = rows.withColumn("ingest_batch", batch_key(F.lit(run_id), batch_size))
     write_stage(spark, lake.stage(project), run_id, staged)
+    staged_at = time.perf_counter()
     result = publish(spark, lake, project)
+    published_at = time.perf_counter()
     commit_positions(spark, lake, project, run_id, ends)
+    clock.update(
+        stage_seconds=staged_at - start,
+        publish_seconds=published_at - staged_at,
+        commit_seconds=time.perf_counter() - published_at,
+    )
     result["partitions_committed"] = len(end_rows)
     return result
 
 
+def ingest_run_report(
+    spark: SparkSession,
+    lake: Lake,
+    project: str,
+    messages: DataFrame,
+    topics: list[str],
+    run_id: str,
+    batch_size: int = DEFAULT_BATCH,
+) -> DataFrame:
+    """Runs one ingest and reports its size and the seconds of each step, as one row.
+
+    Messages read and valid messages are counted before the run from the
+    same unread positions (that count is not part of the timed steps);
+    rows published come from the run itself and include leftovers of earlier
+    runs. ``decoded_per_second`` is valid messages over the stage step, which
+    is where packets are decoded.
+    """
+    todo = unread(subscribed(messages, topics), read_positions(spark, lake, project))
+    counts = todo.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(is_valid(), 1)).alias("v")).first()
+    timings: dict = {}
+    result = ingest_run(spark, lake, project, messages, topics, run_id, batch_size, timings=timings)
+    total = sum(timings.values())
+    stage = timings["stage_seconds"]
+    row = (
+        project, run_id, int(counts["n"]), int(counts["v"]), int(result["published"]),
+        int(result["partitions_committed"]), stage, timings["publish_seconds"],
+        timings["commit_seconds"], total, (counts["v"] / stage) if stage > 0 else None,
+    )
+    return spark.createDataFrame(
+        [row],
+        "project string, run_id string, messages_read bigint, valid_messages bigint, rows_published bigint, "
+        "partitions_committed bigint, stage_seconds double, publish_seconds double, commit_seconds double, "
+        "total_seconds double, decoded_per_second double",
+    )
+
+
 def drain_stream(
     spark: SparkSession,
     lake: Lake,
