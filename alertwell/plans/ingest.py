@@ -219,6 +219,36 @@ def commit_positions(spark: SparkSession, lake: Lake, project: str, run_id: str,
 # Runs
 
 
+def stage_unread(
+    spark: SparkSession,
+    lake: Lake,
+    project: str,
+    messages: DataFrame,
+    topics: list[str],
+    run_id: str,
+    batch_size: int = DEFAULT_BATCH,
+) -> DataFrame:
+    """Stages every unread valid message as conformed batches under ``run_id``.
+
+    Returns the end position read per topic and partition (one row each), the
+    positions a later commit records. Nothing is published or committed, so a
+    run that stops here leaves its rows in staging; staging again with the
+    same run id rewrites the same batches instead of adding copies.
+    """
+    payload = pinned_payload(spark, lake, project)
+    create_stage(spark, lake.stage(project), lake.table(project), lake.provider)
+    todo = unread(subscribed(messages, topics), read_positions(spark, lake, project))
+    # End positions are fixed before reading, so a log that grows meanwhile
+    # is read up to the same point that is committed. One row per partition.
+    end_rows = todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).collect()
+    ends = spark.createDataFrame(end_rows, "topic string, partition int, end bigint")
+    bounded = todo.join(F.broadcast(ends), ["topic", "partition"]).where(F.col("offset") < F.col("end"))
+    rows = conformed_rows(bounded.drop("end"), payload)
+    staged = rows.withColumn("ingest_batch", batch_key(F.lit(run_id), batch_size))
+    write_stage(spark, lake.stage(project), run_id, staged)
+    return ends
+
+
 def ingest_run(
     spark: SparkSession,
     lake: Lake,
@@ -244,17 +274,7 @@ def ingest_run(
         raise ValueError(f"table {lake.table(project)} does not exist; run setup first")
     clock = {} if timings is None else timings
     start = time.perf_counter()
-    payload = pinned_payload(spark, lake, project)
-    create_stage(spark, lake.stage(project), lake.table(project), lake.provider)
-    todo = unread(subscribed(messages, topics), read_positions(spark, lake, project))
-    # End positions are fixed before reading, so a log that grows meanwhile
-    # is read up to the same point that is committed. One row per partition.
-    end_rows = todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).collect()
-    ends = spark.createDataFrame(end_rows, "topic string, partition int, end bigint")
-    bounded = todo.join(F.broadcast(ends), ["topic", "partition"]).where(F.col("offset") < F.col("end"))
-    rows = conformed_rows(bounded.drop("end"), payload)
-    staged = rows.withColumn("ingest_batch", batch_key(F.lit(run_id), batch_size))
-    write_stage(spark, lake.stage(project), run_id, staged)
+    ends = stage_unread(spark, lake, project, messages, topics, run_id, batch_size)
     staged_at = time.perf_counter()
     result = publish(spark, lake, project)
     published_at = time.perf_counter()
@@ -264,7 +284,7 @@ def ingest_run(
         publish_seconds=published_at - staged_at,
         commit_seconds=time.perf_counter() - published_at,
     )
-    result["partitions_committed"] = len(end_rows)
+    result["partitions_committed"] = ends.count()
     return result
 
 
