@@ -400,20 +400,29 @@ def approx_distinct_objects(spark: SparkSession, data_dir: str, lg_config_k: int
 
 
 def lsst_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per lsst flag name: alerts carrying it, set true, set false, and share true of all alerts."""
+    """Per lsst flag name: alerts carrying it, set true, set false, and share true of all alerts.
+
+    One pass over the decoded alerts: each alert adds one entry per flag plus
+    one entry with a NULL name, so a single aggregation yields the per-flag
+    counts and, in its NULL-name row, the number of alerts. The aggregate (one
+    row per flag name) is checkpointed to the shared folder so that packets
+    are decoded once; its NULL-name row is then broadcast to the flag rows.
+    """
     rows = decoded(spark, data_dir, "lsst", "flags map<string,boolean>", keep=("topic",))
-    total = rows.agg(F.count(F.lit(1)).alias("total"))
-    per_flag = (
-        rows.select(F.explode("flags").alias("flag", "v"))
-        .groupBy("flag")
+    whole = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("boolean").alias("value"))
+    entries = F.concat(F.array(whole), F.coalesce(F.map_entries("flags"), F.array().cast("array<struct<key:string,value:boolean>>")))
+    counts = (
+        rows.select(F.explode(entries).alias("e"))
+        .groupBy(F.col("e.key").alias("flag"))
         .agg(
             F.count(F.lit(1)).alias("alerts_with_flag"),
-            F.count(F.when(F.col("v"), 1)).alias("set_true"),
-            F.count(F.when(~F.col("v"), 1)).alias("set_false"),
+            F.count(F.when(F.col("e.value"), 1)).alias("set_true"),
+            F.count(F.when(~F.col("e.value"), 1)).alias("set_false"),
         )
+        .checkpoint(eager=True)
     )
-    # The total is a single row, so this join broadcasts one row.
-    return per_flag.crossJoin(F.broadcast(total)).select(
+    total = counts.where(F.col("flag").isNull()).select(F.col("alerts_with_flag").alias("total"))
+    return counts.where(F.col("flag").isNotNull()).crossJoin(F.broadcast(total)).select(
         "flag", "alerts_with_flag", "set_true", "set_false",
         (F.col("set_true") / F.col("total")).cast("double").alias("share_true"),
     )
@@ -425,7 +434,8 @@ def resent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "offset", F.md5("value").alias("value_md5"), "value"
     )
     rows = decode_packets(msgs, struct_of("alert_id bigint"))
-    # Copies are few per alert; count first so only repeated ids collect coordinates.
+    # The coordinate list is part of the result, so each id's list is built;
+    # partial aggregation keeps it to one list per id per map task.
     counted = rows.groupBy("alert_id").agg(
         F.count(F.lit(1)).alias("copies"),
         (F.min("value_md5") == F.max("value_md5")).alias("same_packet"),

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertwell.plans import alert_reports
-from alertwell.plans.common import decoded
+from alertwell.plans.common import decoded, valid_of
 from tests.util import bag
 
 KEEP = ("topic", "partition", "offset", "timestampType", "timestamp")
@@ -278,3 +278,34 @@ def test_dia_source_association_equals_union_find(spark, folder):
     want = [(p, min(ms), len(ms)) for ms in members.values() for p in ms]
     got = alert_reports.dia_source_association(spark, folder).collect()
     assert bag(got) == bag(want)
+
+
+def test_lsst_flag_summary(spark, folder):
+    rows = rows_of(spark, folder, "lsst", "flags map<string,boolean>")
+    per = defaultdict(lambda: [0, 0, 0])
+    for r in rows:
+        for name, value in (r["flags"] or {}).items():
+            per[name][0] += 1
+            per[name][1] += value is True
+            per[name][2] += value is False
+    want = [(name, n, t, f, t / len(rows)) for name, (n, t, f) in per.items()]
+    got = alert_reports.lsst_flag_summary(spark, folder)
+    assert got.columns == ["flag", "alerts_with_flag", "set_true", "set_false", "share_true"]
+    assert bag(got.collect()) == bag(want)
+
+
+def test_resent_alerts(spark, folder):
+    md5 = {coord(r): r["md5"] for r in valid_of(spark, folder, "ztf")
+           .select("topic", "partition", "offset", F.md5("value").alias("md5")).collect()}
+    per = defaultdict(list)
+    for r in rows_of(spark, folder, "ztf", "alert_id bigint"):
+        per[r["alert_id"]].append(coord(r))
+    want = []
+    for alert_id, cs in per.items():
+        if len(cs) < 2:
+            continue
+        cs.sort()
+        want.append((alert_id, len(cs), [f"{t}:{p}:{o}" for t, p, o in cs], len({md5[c] for c in cs}) == 1))
+    got = alert_reports.resent_alerts(spark, folder)
+    assert got.columns == ["alert_id", "copies", "coordinates", "same_packet"]
+    assert bag(got.collect()) == bag(want)
