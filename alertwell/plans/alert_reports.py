@@ -245,38 +245,24 @@ def object_light_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         "prv_candidates array<struct<jd:double,band:string,mag:float,limit_mag:float>>"
     )
     rows = decoded(spark, data_dir, "ztf", payload).where(F.col("object_id").isNotNull())
-    current = rows.select(
-        "object_id",
+    current = F.struct(
         F.col("candidate.jd").alias("jd"),
         F.col("candidate.band").alias("band"),
-        F.lit(1).alias("rank"),
-        "topic",
-        "partition",
-        "offset",
-        F.lit(0).alias("idx"),
         F.col("candidate.mag").cast("double").alias("mag"),
         F.col("candidate.mag_err").cast("double").alias("mag_err"),
         F.lit(None).cast("double").alias("limit_mag"),
         F.lit(True).alias("detection"),
     )
-    history = rows.select(
-        "object_id", "topic", "partition", "offset", F.posexplode("prv_candidates").alias("idx", "p")
-    ).select(
-        "object_id",
-        F.col("p.jd").alias("jd"),
-        F.col("p.band").alias("band"),
-        F.lit(0).alias("rank"),
-        "topic",
-        "partition",
-        "offset",
-        "idx",
-        F.col("p.mag").cast("double").alias("mag"),
+    history = F.transform("prv_candidates", lambda p: F.struct(
+        p["jd"].alias("jd"),
+        p["band"].alias("band"),
+        p["mag"].cast("double").alias("mag"),
         F.lit(None).cast("double").alias("mag_err"),
-        F.col("p.limit_mag").cast("double").alias("limit_mag"),
-        F.col("p.mag").isNotNull().alias("detection"),
-    )
-    return _best_point(current.unionByName(history), ["object_id", "jd", "band"],
-                       ["mag", "mag_err", "limit_mag", "detection"])
+        p["limit_mag"].cast("double").alias("limit_mag"),
+        p["mag"].isNotNull().alias("detection"),
+    ))
+    points = _current_and_history(rows, ["object_id"], current, history)
+    return _best_point(points, ["object_id", "jd", "band"], ["mag", "mag_err", "limit_mag", "detection"])
 
 
 def lsst_light_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,38 +273,39 @@ def lsst_light_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = decoded(spark, data_dir, "lsst", payload).where(F.col("dia_source.object_id").isNotNull())
     rows = rows.withColumn("object_id", F.col("dia_source.object_id"))
-    current = rows.select(
-        "object_id",
+    current = F.struct(
         F.col("dia_source.source_id").alias("source_id"),
-        F.lit(1).alias("rank"),
-        "topic",
-        "partition",
-        "offset",
-        F.lit(0).alias("idx"),
         F.col("dia_source.mjd").alias("mjd"),
         F.col("dia_source.band").alias("band"),
         F.col("dia_source.psf_flux").cast("double").alias("psf_flux"),
         F.col("dia_source.psf_flux_err").cast("double").alias("psf_flux_err"),
         F.lit(True).alias("current"),
     )
-    history = rows.select(
-        "object_id", "topic", "partition", "offset", F.posexplode("prv_sources").alias("idx", "p")
-    ).select(
-        "object_id",
-        F.col("p.source_id").alias("source_id"),
-        F.lit(0).alias("rank"),
-        "topic",
-        "partition",
-        "offset",
-        "idx",
-        F.col("p.mjd").alias("mjd"),
-        F.col("p.band").alias("band"),
-        F.col("p.psf_flux").cast("double").alias("psf_flux"),
+    history = F.transform("prv_sources", lambda p: F.struct(
+        p["source_id"].alias("source_id"),
+        p["mjd"].alias("mjd"),
+        p["band"].alias("band"),
+        p["psf_flux"].cast("double").alias("psf_flux"),
         F.lit(None).cast("double").alias("psf_flux_err"),
         F.lit(False).alias("current"),
+    ))
+    points = _current_and_history(rows, ["object_id"], current, history)
+    return _best_point(points, ["object_id", "source_id"], ["mjd", "band", "psf_flux", "psf_flux_err", "current"])
+
+
+def _current_and_history(rows: DataFrame, keys: list[str], current: Column, history: Column) -> DataFrame:
+    """One row per point of each alert: its own point, then each entry of its history.
+
+    The alert's own point gets rank 1 and position 0; history entries get
+    rank 0 and their position in the list. A single explode over both, so each
+    decoded alert feeds every point in one pass.
+    """
+    own = F.array(F.struct(F.lit(1).alias("rank"), F.lit(0).alias("idx"), current.alias("v")))
+    past = F.transform(history, lambda v, i: F.struct(F.lit(0).alias("rank"), i.alias("idx"), v.alias("v")))
+    points = F.coalesce(F.concat(own, past), own)
+    return rows.select(*keys, "topic", "partition", "offset", F.explode(points).alias("p")).select(
+        *keys, "topic", "partition", "offset", "p.rank", "p.idx", "p.v.*"
     )
-    return _best_point(current.unionByName(history), ["object_id", "source_id"],
-                       ["mjd", "band", "psf_flux", "psf_flux_err", "current"])
 
 
 def _best_point(points: DataFrame, key: list[str], values: list[str]) -> DataFrame:
