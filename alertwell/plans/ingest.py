@@ -151,24 +151,33 @@ def publish(spark: SparkSession, lake: Lake, project: str) -> dict:
     return {"runs": runs, "published": published}
 
 
-def fresh_rows(table_rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per candidate coordinate that the table does not hold yet.
-
-    NULL counts as a value in coordinates. Only the table's three coordinate
-    columns are read, and only those inside the candidates' offset range per
-    partition take part in the anti-join, so a small publish against a large
-    table shuffles little. The range list has one row per log partition.
+def held_in_range(table_rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Table coordinates that could equal a candidate's, read without scanning past the candidates' range.
+
+    Only the table's three coordinate columns are read, and only those inside
+    the candidates' offset range per log partition are kept (the range list has
+    one row per log partition and is broadcast), so a small candidate set
+    against a large table shuffles little. Coordinates with a NULL part are
+    kept too, for null-safe matching.
     """
-    cand = candidates.dropDuplicates(COORDINATE)
-    ranges = cand.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    ranges = candidates.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     held = table_rows.select(*COORDINATE)
     in_range = held.join(F.broadcast(ranges), ["topic", "partition"]).where(
         F.col("offset").between(F.col("_lo"), F.col("_hi"))
     )
-    # Coordinates with a NULL part never fall in a range; keep them for the null-safe match.
-    held = in_range.select(*COORDINATE).unionByName(
+    return in_range.select(*COORDINATE).unionByName(
         held.where(F.col("topic").isNull() | F.col("partition").isNull() | F.col("offset").isNull())
     )
+
+
+def fresh_rows(table_rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per candidate coordinate that the table does not hold yet.
+
+    NULL counts as a value in coordinates. The table side is cut to the
+    candidates' offset ranges first (``held_in_range``).
+    """
+    cand = candidates.dropDuplicates(COORDINATE)
+    held = held_in_range(table_rows, cand)
     held = held.select(*[F.col(c).alias(f"_held_{c}") for c in COORDINATE])
     cond = [cand[c].eqNullSafe(held[f"_held_{c}"]) for c in COORDINATE]
     return cand.join(held, cond, "left_anti")
