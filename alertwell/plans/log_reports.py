@@ -172,6 +172,52 @@ def late_messages(spark: SparkSession, data_dir: str, limit_seconds: int = 3600,
     )
 
 
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM alert_log),
+l AS (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+
+def gaps_in(log: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Each run of offsets missing between two retained messages of a partition.
+
+    A retained log has no holes unless messages were lost or expired out of
+    order, which a source reading with data loss tolerated would skip
+    silently. Offsets before a partition's lowest retained one are not gaps.
+    Two levels keep a hot partition off a single task: blocks of ``block``
+    offsets find the holes between their own rows, and a window over the
+    per-block (min, max) pairs of each partition finds holes between blocks.
+    Repeated copies of one offset are not holes.
+    """
+    rows = log.select("topic", "partition", "offset", F.floor(F.col("offset") / block).alias("blk"))
+    within = Window.partitionBy("topic", "partition", "blk").orderBy("offset")
+    inner = rows.select("topic", "partition", "offset", F.lag("offset").over(within).alias("prev"))
+    per_block = rows.groupBy("topic", "partition", "blk").agg(
+        F.min("offset").alias("offset"), F.max("offset").alias("blk_max")
+    )
+    earlier = Window.partitionBy("topic", "partition").orderBy("blk")
+    across = per_block.select("topic", "partition", "offset", F.lag("blk_max").over(earlier).alias("prev"))
+    return (
+        inner.unionByName(across)
+        .where(F.col("offset") - F.col("prev") > 1)
+        .select(
+            "topic",
+            "partition",
+            (F.col("prev") + 1).alias("first_missing"),
+            (F.col("offset") - 1).alias("last_missing"),
+            (F.col("offset") - F.col("prev") - 1).alias("missing"),
+        )
+    )
+
+
+def offset_gaps(spark: SparkSession, data_dir: str, block: int = 1 << 20) -> DataFrame:
+    """Runs of offsets missing inside each topic partition of the retained log."""
+    return gaps_in(log_of(spark, data_dir), block)
+
+
 TOP_KEYS_PER_TOPIC_SQL = """
 WITH c AS (SELECT topic, key, count(*) AS messages FROM alert_log WHERE key IS NOT NULL GROUP BY 1, 2),
 t AS (SELECT topic, count(*) AS total FROM alert_log GROUP BY 1),

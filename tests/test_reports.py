@@ -66,3 +66,30 @@ def test_top_k_per_group_is_exact_for_any_bucket_count(spark):
     for buckets in (2, 16, 64):
         assert bag(log_reports.top_k_per_group(df, ["g"], order, 4, F.col("key"), buckets=buckets).collect()) == exact
     assert [r[1] for r in exact if r[0] == "b"] == ["x", "y"]
+
+
+@pytest.mark.parametrize("block", [1, 3, 1 << 20])
+def test_offset_gaps_match_sql_on_a_log_with_holes(spark, sf001, scratch, block):
+    import duckdb
+
+    log = spark.read.parquet(f"{sf001}/alert_log.parquet")
+    # Holes made for the test: single offsets, runs of offsets, and a partition's whole middle,
+    # plus repeated copies of some kept messages, which must not count as holes.
+    holed = log.where(
+        ~((F.col("offset") % 7).isin(2, 3))
+        & ~F.col("offset").between(10, 14)
+        & ~((F.col("partition") == 0) & F.col("offset").between(3, 40))
+    )
+    holed = holed.unionByName(holed.where(F.col("offset") % 5 == 0))
+    path = f"{scratch}/holed"
+    holed.write.parquet(f"{path}/alert_log.parquet")
+    got = bag(log_reports.gaps_in(spark.read.parquet(f"{path}/alert_log.parquet"), block).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW alert_log AS SELECT * FROM read_parquet('{path}/alert_log.parquet/*.parquet')")
+    want = bag(con.execute(log_reports.OFFSET_GAPS_SQL).fetchall())
+    assert want and got == want
+
+
+def test_offset_gaps_of_the_given_logs_match_sql(spark, folder):
+    got = bag(log_reports.offset_gaps(spark, folder).collect())
+    assert got == bag(duck(folder).execute(log_reports.OFFSET_GAPS_SQL).fetchall())
