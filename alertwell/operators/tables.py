@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,11 +108,13 @@ def _temp_view(df: DataFrame) -> str:
     return name
 
 
-def append(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def append(spark: SparkSession, table: str, rows: DataFrame) -> int:
     """Appends rows to an existing table in one write, matching columns by name.
 
     Fails, creating nothing, if the table is absent or a column of ``rows``
     is missing from it; table columns absent from ``rows`` become NULL.
+    Returns the number of rows appended, counted by the write itself (an
+    observed metric of successful tasks), so the table is never recounted.
     """
     if not spark.catalog.tableExists(table):
         raise ValueError(f"table {table} does not exist; run setup first")
@@ -120,11 +122,13 @@ def append(spark: SparkSession, table: str, rows: DataFrame) -> None:
     extra = [c for c in rows.columns if c not in target]
     if extra:
         raise ValueError(f"columns {extra} are not in table {table}")
-    view = _temp_view(rows)
+    written = Observation(f"appended_{uuid.uuid4().hex[:12]}")
+    view = _temp_view(rows.observe(written, F.count(F.lit(1)).alias("rows")))
     try:
         spark.sql(f"INSERT INTO {table} BY NAME SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
+    return int(written.get["rows"])
 
 
 def write_stage(spark: SparkSession, stage: str, run_id: str, rows: DataFrame) -> None:

@@ -143,10 +143,8 @@ def publish(spark: SparkSession, lake: Lake, project: str) -> dict:
     if not runs:
         return {"runs": [], "published": 0}
     staged = spark.table(stage).where(F.col("ingest_run").isin(runs)).drop(*STAGE_PARTITIONS)
-    before = spark.table(table).count()
-    append(spark, table, fresh_rows(spark.table(table), staged))
+    published = append(spark, table, fresh_rows(spark.table(table), staged))
     spark.catalog.refreshTable(table)
-    published = spark.table(table).count() - before
     drop_stage_runs(spark, stage, runs)
     return {"runs": runs, "published": published}
 
