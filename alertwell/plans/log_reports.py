@@ -342,8 +342,60 @@ GROUP BY 1, 2, 3, 4, 5, 6
 """
 
 
-def run_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per committing run and partition: offsets consumed since the previous run and how many were valid."""
+def counts_below(log: DataFrame, points: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """For each (topic, partition, x) of ``points``: log messages, and valid ones, at offsets below x.
+
+    Boundary markers are merged into the log rows, and one sorted pass per
+    block of ``block`` offsets gives each marker the rows before it (a marker
+    sorts before rows at its own offset) and each block its total. Only the
+    markers and one total row per block are kept, checkpointed (their number
+    follows the points and the blocks, not the rows), and a small window over
+    the block totals carries in the rows of all earlier blocks. No log row is
+    paired with a marker, no task sorts more than one block, and the log is
+    read once. Repeated copies of a message count as separate messages.
+    """
+    rows = log.select("topic", "partition", "offset", F.lit(1).alias("_row"),
+                      F.coalesce(is_valid(), F.lit(False)).cast("int").alias("_ok"))
+    marks = points.select("topic", "partition", F.col("x").alias("offset"), F.lit(0).alias("_row"), F.lit(0).alias("_ok"))
+    both = rows.unionByName(marks).withColumn("blk", F.floor(F.col("offset") / block))
+    ordered = Window.partitionBy("topic", "partition", "blk").orderBy("offset", "_row")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept = (
+        both.select(
+            "topic", "partition", "blk", "offset", "_row",
+            F.sum("_row").over(upto).alias("n1"), F.sum("_ok").over(upto).alias("v1"),
+            F.sum("_row").over(whole).alias("bn"), F.sum("_ok").over(whole).alias("bv"),
+            F.row_number().over(ordered).alias("rn"),
+        )
+        .where((F.col("_row") == 0) | (F.col("rn") == 1))
+        .checkpoint(eager=True)
+    )
+    earlier = Window.partitionBy("topic", "partition").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = kept.where(F.col("rn") == 1).select(
+        "topic", "partition", "blk",
+        F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("n0"),
+        F.coalesce(F.sum("bv").over(earlier), F.lit(0)).alias("v0"),
+    )
+    return (
+        kept.where(F.col("_row") == 0)
+        .join(carried, ["topic", "partition", "blk"])
+        .select(
+            "topic", "partition", F.col("offset").alias("x"),
+            (F.col("n0") + F.col("n1")).cast("bigint").alias("below"),
+            (F.col("v0") + F.col("v1")).cast("bigint").alias("valid_below"),
+        )
+        .dropDuplicates(["topic", "partition", "x"])
+    )
+
+
+def run_offset_ranges(spark: SparkSession, data_dir: str, block: int = 1 << 20) -> DataFrame:
+    """Per committing run and partition: offsets consumed since the previous run and how many were valid.
+
+    A run's range is [previous committed position, its committed position).
+    Counts come from the log's message counts below each range boundary, so
+    the work is one pass over the log however many runs there are.
+    """
     commits = spark.read.parquet(table_path(data_dir, "offset_commits"))
     run_time = commits.groupBy("group_id", "run_id").agg(F.max("commit_time").alias("run_time"))
     ends = (
@@ -358,30 +410,36 @@ def run_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         "start_offset", F.coalesce(F.lag("end_offset").over(prev), F.col("lo"), F.col("end_offset"))
     ).withColumn("project", F.regexp_replace("group_id", "^alert-ingest-", ""))
     pt = project_topic_map(spark, data_dir).withColumn("subscribed", F.lit(True))
-    ranges = ranges.join(F.broadcast(pt), ["project", "topic"], "left")
-    # Commit ranges are one row per run and partition: far smaller than the log.
-    hits = (
-        log.select("topic", "partition", "offset", is_valid().alias("ok"))
-        .join(
-            ranges.select("group_id", "run_id", "topic", "partition", "start_offset", "end_offset", "subscribed"),
-            ["topic", "partition"],
-        )
-        .where((F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset")))
-        .groupBy("group_id", "run_id", "topic", "partition")
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count(F.when(F.col("ok") & F.col("subscribed").isNotNull(), 1)).alias("valid"),
-        )
+    # One row per run and partition: the size of the run history, not of the log. Checkpointed
+    # because it is read three times below.
+    ranges = (
+        ranges.join(F.broadcast(pt), ["project", "topic"], "left")
+        .select("group_id", "run_id", "topic", "partition", "start_offset", "end_offset", "subscribed")
+        .checkpoint(eager=True)
+    )
+    points = ranges.select("topic", "partition", F.col("start_offset").alias("x")).unionByName(
+        ranges.select("topic", "partition", F.col("end_offset").alias("x"))
+    )
+    below = counts_below(log, points, block)
+    at_start = below.select(
+        "topic", "partition", F.col("x").alias("start_offset"), F.col("below").alias("n_s"), F.col("valid_below").alias("v_s")
+    )
+    at_end = below.select(
+        "topic", "partition", F.col("x").alias("end_offset"), F.col("below").alias("n_e"), F.col("valid_below").alias("v_e")
+    )
+    counted = ranges.join(at_start, ["topic", "partition", "start_offset"]).join(
+        at_end, ["topic", "partition", "end_offset"]
     )
-    return ranges.join(hits, ["group_id", "run_id", "topic", "partition"], "left").select(
+    valid = F.when(F.col("subscribed").isNotNull(), F.greatest(F.col("v_e") - F.col("v_s"), F.lit(0))).otherwise(0)
+    return counted.select(
         "group_id",
         "run_id",
         "topic",
         "partition",
         "start_offset",
         "end_offset",
-        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
-        F.coalesce("valid", F.lit(0)).cast("bigint").alias("valid"),
+        F.greatest(F.col("n_e") - F.col("n_s"), F.lit(0)).cast("bigint").alias("messages"),
+        valid.cast("bigint").alias("valid"),
     )
 
 

@@ -93,3 +93,9 @@ def test_offset_gaps_match_sql_on_a_log_with_holes(spark, sf001, scratch, block)
 def test_offset_gaps_of_the_given_logs_match_sql(spark, folder):
     got = bag(log_reports.offset_gaps(spark, folder).collect())
     assert got == bag(duck(folder).execute(log_reports.OFFSET_GAPS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("block", [1, 3, 64])
+def test_run_offset_ranges_hold_for_any_block_size(spark, folder, block):
+    got = bag(log_reports.run_offset_ranges(spark, folder, block).collect())
+    assert got == bag(duck(folder).execute(log_reports.RUN_OFFSET_RANGES_SQL).fetchall())
