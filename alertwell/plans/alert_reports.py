@@ -19,6 +19,7 @@ from alertwell.operators.decode import RECORDS, decode_packets
 from alertwell.operators.envelope import envelope_columns
 from alertwell.operators.sky import connected_components, match_within
 from alertwell.plans.common import decoded, struct_of, valid_of
+from alertwell.session import state_root
 
 # Julian date of the Unix epoch, and the offset between Julian and modified Julian dates.
 JD_UNIX_EPOCH = 2440587.5
@@ -395,6 +396,7 @@ def lsst_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     row per flag name) is checkpointed to the shared folder so that packets
     are decoded once; its NULL-name row is then broadcast to the flag rows.
     """
+    state_root(spark)
     rows = decoded(spark, data_dir, "lsst", "flags map<string,boolean>", keep=("topic",))
     whole = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("boolean").alias("value"))
     entries = F.concat(F.array(whole), F.coalesce(F.map_entries("flags"), F.array().cast("array<struct<key:string,value:boolean>>")))

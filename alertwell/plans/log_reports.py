@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from alertwell.operators.envelope import envelope_columns, hour_floor
 from alertwell.plans.common import log_of, project_topic_map, read_table, table_path, topics_of
+from alertwell.session import state_root
 from alertwell.sources.log import is_valid, peek, subscribed, valid_messages
 
 
@@ -354,6 +355,7 @@ def counts_below(log: DataFrame, points: DataFrame, block: int = 1 << 20) -> Dat
     paired with a marker, no task sorts more than one block, and the log is
     read once. Repeated copies of a message count as separate messages.
     """
+    state_root(log.sparkSession)
     rows = log.select("topic", "partition", "offset", F.lit(1).alias("_row"),
                       F.coalesce(is_valid(), F.lit(False)).cast("int").alias("_ok"))
     marks = points.select("topic", "partition", F.col("x").alias("offset"), F.lit(0).alias("_row"), F.lit(0).alias("_ok"))
