@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alertwell.session import state_root
+from alertwell.operators.components import component_labels
 
 ARCSEC = 1.0 / 3600.0
 
@@ -111,37 +111,25 @@ def match_within(
     return pairs.where(cond)
 
 
-def connected_components(
-    edges: DataFrame,
-    vertices: DataFrame,
-    checkpoint_every: int = 1,
-    max_rounds: int = 200,
-) -> DataFrame:
-    """Smallest vertex id of each vertex's component: (``id``, ``group_id``).
+def group_within(points: DataFrame, radius_arcsec: float) -> DataFrame:
+    """Groups of points linked within ``radius_arcsec``, over any number of hops: (``id``, ``group_id``).
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of that
-    label. Rounds grow with the log of the component diameter. Every round is
-    a join and a grouped minimum (partial, so a giant component is reduced
-    map-side), and lineage is cut with a reliable checkpoint.
+    ``points`` has ``id``, ``ra`` and ``dec``; ``group_id`` is the smallest id
+    of the group, and a point without a position is a group of its own. Points
+    that share a cube whose diagonal is within the radius are one group
+    already, so only one link is kept for each pair of neighbouring cubes and
+    a position observed many times adds no pairs of its own.
     """
-    state_root(vertices.sparkSession)
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
+    side = chord(radius_arcsec) / math.sqrt(3.0) * 0.999999
+    placed = with_cell(points.where(F.col("ra").isNotNull() & F.col("dec").isNotNull()), "ra", "dec", side)
+    cubes = placed.groupBy("cx", "cy", "cz").agg(F.min("id").alias("cube"))
+    placed = placed.join(cubes, ["cx", "cy", "cz"]).select("id", "cube", "ra", "dec")
+    spots = placed.groupBy("ra", "dec").agg(F.min("cube").alias("cube"))
+    between = (
+        match_within(spots, spots, radius_arcsec)
+        .where(F.col("l_cube") < F.col("r_cube"))
+        .select(F.col("l_cube").alias("a"), F.col("r_cube").alias("b"))
+        .distinct()
     )
-    labels = vertices.select(F.col("id"), F.col("id").alias("label"))
-    for rnd in range(max_rounds):
-        nbr = both.join(labels.select(F.col("id").alias("b"), "label"), "b").select(F.col("a").alias("id"), "label")
-        proposed = labels.unionByName(nbr).groupBy("id").agg(F.min("label").alias("label"))
-        hop = proposed.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        jumped = proposed.join(hop, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        )
-        if checkpoint_every and (rnd + 1) % checkpoint_every == 0:
-            jumped = jumped.checkpoint(eager=True)
-        old = labels.select(F.col("id").alias("old_id"), F.col("label").alias("old"))
-        changed = jumped.join(old, F.col("id") == F.col("old_id")).where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    labels = component_labels(placed.select(F.col("id").alias("a"), F.col("cube").alias("b")).unionByName(between))
+    return points.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("group_id"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from alertwell.operators.decode import RECORDS, decode_packets
 from alertwell.operators.envelope import envelope_columns
-from alertwell.operators.sky import connected_components, match_within
+from alertwell.operators.sky import group_within, match_within
 from alertwell.plans.common import decoded, struct_of, valid_of
 from alertwell.session import state_root
 
@@ -508,8 +508,6 @@ def dia_source_association(spark: SparkSession, data_dir: str, radius_arcsec: fl
         .groupBy(F.col("dia_source.source_id").alias("source_id"))
         .agg(F.first("dia_source.ra").alias("ra"), F.first("dia_source.dec").alias("dec"))
     )
-    links = match_within(points, points, radius_arcsec).where(F.col("l_source_id") < F.col("r_source_id"))
-    edges = links.select(F.col("l_source_id").alias("src"), F.col("r_source_id").alias("dst"))
-    groups = connected_components(edges, points.select(F.col("source_id").alias("id")))
+    groups = group_within(points.withColumnRenamed("source_id", "id"), radius_arcsec)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select(F.col("id").alias("source_id"), "group_id", "group_size")

@@ -68,8 +68,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Python functions that run on executors (the decode jobs) are pickled by
     reference to this package, so each worker must be able to import it. A
-    zip of the package is added with ``addPyFile``; Spark copies it to every
-    executor, including executors that join later.
+    zip of the package is built in a folder of the driver's own and added with
+    ``addPyFile``; Spark copies it to every executor, including executors that
+    join later.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -78,8 +79,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = new_workspace(spark, "pyfiles").removeprefix("file:")
-    target = os.path.join(folder, "alertwell.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="alertwell-pyfiles-"), "alertwell.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(pkg_dir):
             for name in files:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
-from alertwell.operators.sky import connected_components, match_within
+from alertwell.operators.components import component_labels
+from alertwell.operators.sky import group_within, match_within
 
 STEP = 0.8 / 3600.0
 
@@ -67,20 +69,25 @@ def test_match_within_time_window(spark):
     assert got == {(1, 9)}
 
 
-def test_connected_components_follow_chains(spark):
-    rows = points()
-    df = spark.createDataFrame(rows, "id bigint, ra double, dec double")
-    edges = match_within(df, df, 1.0).where("l_id < r_id").selectExpr("l_id AS src", "r_id AS dst")
-    got = {r.id: r.group_id for r in connected_components(edges, df.select("id")).collect()}
+def test_groups_follow_chains(spark):
+    df = spark.createDataFrame(points(), "id bigint, ra double, dec double")
+    got = {r.id: r.group_id for r in group_within(df, 1.0).collect()}
     want = {i: 100 for i in range(100, 106)} | {200: 200, 201: 200, 300: 300, 301: 301, 400: 400}
     assert got == want
 
 
-def test_connected_components_long_path(spark):
-    # A path whose vertex ids alternate high and low, so labels have to travel far.
-    n = 200
-    order = [i // 2 if i % 2 == 0 else n - 1 - i // 2 for i in range(n)]
-    edges = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
-    vertices = spark.createDataFrame([(i,) for i in range(n)] + [(n + 5,)], "id bigint")
-    got = {r.id: r.group_id for r in connected_components(edges, vertices).collect()}
-    assert got == {i: 0 for i in range(n)} | {n + 5: n + 5}
+def test_ten_thousand_sources_at_one_position_are_one_group(spark):
+    df = spark.range(7, 10_007).selectExpr("id", "CAST(120.5 AS double) AS ra", "CAST(-4.25 AS double) AS dec")
+    assert [tuple(r) for r in group_within(df, 1.0).groupBy("group_id").count().collect()] == [(7, 10_000)]
+
+
+def test_components_of_a_shuffled_chain(spark):
+    ids = list(range(1_000))
+    random.Random(5).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(3, 3), (2_001, 2_000), (2_000, 2_001)], "src bigint, dst bigint")
+    got = {r.id: r.component for r in component_labels(edges).collect()}
+    assert got == {i: 0 for i in range(1, 1_000)} | {2_001: 2_000}
+
+
+def test_components_without_edges(spark):
+    assert component_labels(spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
