@@ -45,8 +45,10 @@ class Encoder:
         for token, i in self.ids.items():
             self.trie.add_word(token.decode("latin-1"), i)
         self.trie.make_automaton()
-        self.size = {i: len(token) for token, i in self.ids.items()}
-        self.shorter = {i: self._longest_prefix(token) for token, i in self.ids.items()}
+        top = max(self.ids.values()) + 1
+        self.size, self.shorter = [0] * top, [-1] * top
+        for token, i in self.ids.items():
+            self.size[i], self.shorter[i] = len(token), self._longest_prefix(token)
         self.fits: dict[int, bool] = {}
 
     def _longest_prefix(self, token: bytes) -> int:
@@ -74,21 +76,19 @@ class Encoder:
             else:
                 before, right = (b[0], 2), b[1]
 
-    def _fits(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        known = self.fits.get(pair)
-        if known is None:
-            if len(self.fits) >= KNOWN_PAIRS:
-                self.fits.clear()
-            known = self.fits[pair] = self._boundary_stays(left, right)
-        return known
+    def _judge(self, left: int, right: int) -> bool:
+        """Fills the pair table's row for two tokens, and returns it."""
+        if len(self.fits) >= KNOWN_PAIRS:
+            self.fits.clear()
+        fits = self.fits[left << 32 | right] = self._boundary_stays(left, right)
+        return fits
 
     def encode(self, word: bytes) -> list[int]:
         """Token ids of one pre-token's bytes."""
         whole = self.ids.get(word)
         if whole is not None and self._is_reached(whole):
             return [whole]
-        size, shorter, fits = self.size, self.shorter, self._fits
+        size, shorter, known = self.size, self.shorter, self.fits.get
         length = len(word)
         longest = [-1] * (length + 1)
         for end, i in self.trie.iter(word.decode("latin-1")):
@@ -97,7 +97,13 @@ class Encoder:
         path: list[int] = []
         at, token = 0, longest[0]
         while at < length:
-            while token >= 0 and (dead[at + size[token]] or (path and not fits(path[-1], token))):
+            while token >= 0:
+                if not dead[at + size[token]]:
+                    if not path:
+                        break
+                    fits = known(path[-1] << 32 | token)
+                    if fits or (fits is None and self._judge(path[-1], token)):
+                        break
                 token = shorter[token]
             if token >= 0:
                 path.append(token)

@@ -26,7 +26,7 @@ PRE_TOKEN = (
 # Where no two white-space characters meet, pre-tokens end before every single space and around every line break.
 PIECE = re.compile(r" ?[^ \n]+|[ \n]")
 SPACE_RUN = re.compile(r"\s\s")
-KNOWN_PIECES = 300_000  # pieces and pre-tokens remembered per worker; bounds memory, others are encoded each time
+KNOWN_PIECES = 600_000  # pieces and pre-tokens remembered per worker; bounds memory, others are encoded each time
 
 
 def byte_letters() -> dict[str, int]:
@@ -44,11 +44,11 @@ class ByteBpe:
     tokens: dict[int, bytes]
     merges: list[tuple[int, int, int]]  # left id, right id, merged id; lowest rank first
     specials: dict[str, int]
-    _split: regex.Pattern = field(init=False, repr=False)
+    split: Callable[[str], list[str]] = field(init=False, repr=False)  # pre-tokens of a text without special strings
     _special: regex.Pattern | None = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
-        self._split = regex.compile(PRE_TOKEN)
+        self.split = regex.compile(PRE_TOKEN).findall
         longest_first = sorted(self.specials, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
 
@@ -79,13 +79,13 @@ class ByteBpe:
     def pre_tokens(self, text: str) -> list[str]:
         """The text's pre-tokens in order; special strings stand as pre-tokens of their own."""
         if not self.has_special(text):
-            return self._split.findall(text)
+            return self.split(text)
         out: list[str] = []
         for part in self._special.split(text):
             if part in self.specials:
                 out.append(part)
             elif part:
-                out += self._split.findall(part)
+                out += self.split(part)
         return out
 
     def has_special(self, text: str) -> bool:
@@ -114,7 +114,8 @@ class PieceIds(dict):
         self.words = {s: i.to_bytes(4, "little") for s, i in bpe.specials.items()}
 
     def __missing__(self, piece: str) -> bytes:
-        out = b"".join(map(self._word, self.bpe.pre_tokens(piece)))
+        words = [piece] if piece in self.bpe.specials else self.bpe.split(piece)
+        out = b"".join(map(self._word, words))
         if len(self) < KNOWN_PIECES:
             self[piece] = out
         return out

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertwell.llm.backtracking_bpe import decode_ids, encode_texts
+from alertwell.llm.decontaminate import contamination
+from alertwell.llm.quality import score_quality, train_quality
 from alertwell.llm.simhash import near_duplicate_groups
 from alertwell.llm.tables import read_table
 from alertwell.llm.token_counts import count_tokens
 from alertwell.llm.token_files import read_token_files, write_token_files
+from alertwell.llm.toxicity import score_toxicity, train_toxicity
 
 CONTEXT_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -58,3 +61,32 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint over four-word shingles and its group of fingerprints linked at four bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that lie in a ten-word benchmark passage, and which items those come from."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from four fifths of the labelled ids; the others are held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and whether it is good enough to train on; no labels are used."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_quality(docs, train_quality(docs)).select(
+        "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("good")
+    )

@@ -79,18 +79,18 @@ def block_masks(n: int, max_bits: int) -> list[int]:
 
 
 def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that join all prints reachable from each other over steps of at most ``max_bits``: one per print at most."""
+    """For each group of prints connected by steps of at most ``max_bits``, a link from its first print to every other."""
     links: list[tuple[int, int]] = []
     left = prints
     while len(left) > 1:
-        frontier, left = [left[0]], left[1:]
+        first, frontier, left = int(left[0]), [left[0]], left[1:]
         while frontier and len(left):
-            here = frontier.pop()
-            near = np.bitwise_count(left ^ here) <= max_bits
-            found = left[near]
-            links += [(int(here), x) for x in found.tolist()]
-            frontier += list(found)
-            left = left[~near]
+            near = np.bitwise_count(left ^ frontier.pop()) <= max_bits
+            if near.any():
+                found = left[near]
+                links += [(first, x) for x in found.tolist()]
+                frontier += list(found)
+                left = left[~near]
     return links
 
 

@@ -67,7 +67,7 @@ class Counter:
     def _learn(self, pieces: set[str]) -> None:
         if len(self.words) > KNOWN_PIECES:
             self.words.clear()
-        cut = {p: self.bpe.pre_tokens(p) for p in pieces}
+        cut = {p: [p] if p in self.bpe.specials else self.bpe.split(p) for p in pieces}
         new = list({w for words in cut.values() for w in words}.difference(self.words))
         plain = [w for w in new if w not in self.bpe.specials]
         self.words.update(dict.fromkeys(new, 1))
