@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from alertwell.session import state_root
 
+ROWS_PER_TASK = 200_000
+
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("low"))
@@ -25,12 +27,7 @@ def _link_larger(edges: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the smallest id among itself and its neighbours."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = _smallest_neighbour(both).select("u", F.least("u", "low").alias("low"))
-    return (
-        both.join(low, "u")
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.col("low").alias("v"))
-        .distinct()
-    )
+    return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("low").alias("v"))
 
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
@@ -45,22 +42,19 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one ordered type, in any direction, with
     repeats and self-links allowed; edges with a null end are ignored. A node
-    missing from the result is its own component's smallest id. Each round is
-    written to the shared checkpoint folder, so a lost executor costs a
-    round's partitions at most.
+    missing from the result is its own component's smallest id. Both steps of
+    a round are written to the shared checkpoint folder, so a lost executor
+    costs a step's partitions at most, and in as many parts as their rows need.
     """
     state_root(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns)
-    links = (
-        edges.where(a != b)
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .distinct()
-        .checkpoint()
-    )
+    links = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
     seen = None
     while True:
         state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
         if state == seen or state[0] == 0:
             return links.select(F.col("u").alias("id"), F.col("v").alias("component"))
         seen = state
-        links = _link_smaller(_link_larger(links)).checkpoint()
+        parts = 1 + state[0] // ROWS_PER_TASK
+        larger = _link_larger(links.coalesce(parts)).coalesce(parts).checkpoint()
+        links = _link_smaller(larger).coalesce(parts).checkpoint()
