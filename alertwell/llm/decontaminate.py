@@ -161,3 +161,13 @@ def contamination(
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **columns: str) -> DataFrame:
+    """The documents without any benchmark phrase, all columns unchanged.
+
+    Rows that share an id with a contaminated one go too; rows without an id
+    stay, since nothing names them.
+    """
+    found = contamination(docs, benchmark, id_col=id_col, text_col=text_col, **columns)
+    return docs.join(found.where("n_hit > 0").select(id_col).distinct(), id_col, "left_anti").select(docs.columns)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from alertwell.llm.backtracking_bpe import decode_ids, encode_texts
 from alertwell.llm.decontaminate import contamination
+from alertwell.llm.main_text import extract_main_text
 from alertwell.llm.quality import score_quality, train_quality
 from alertwell.llm.simhash import near_duplicate_groups
 from alertwell.llm.tables import read_table
 from alertwell.llm.token_counts import count_tokens
 from alertwell.llm.token_files import read_token_files, write_token_files
 from alertwell.llm.toxicity import score_toxicity, train_toxicity
+from alertwell.llm.vector_search import top_k
 
 CONTEXT_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -90,3 +92,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, train_quality(docs)).select(
         "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("good")
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches, among all other rows, of every twentieth embedding."""
+    return top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
