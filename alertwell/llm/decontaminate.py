@@ -3,22 +3,26 @@
 The benchmark's texts are cut into phrases of a fixed number of words. A first
 pass counts how often each benchmark word occurs in the corpus, which tells
 every phrase its two rarest words. A second pass stores the postings of those
-rare words only: document, position and the words around it. A phrase occurs
-where the postings of its rare words, each moved back by the word's place in
-the phrase, fall on the same start; the stored surroundings then settle the
-remaining words. All steps are joins and aggregations on small keys: whole
-texts are scanned twice and never shuffled, and common words are never listed.
+rare words only: document, position and the words around it. Each posting is
+moved back by the word's place in the phrase to where the phrase would start,
+and stays if the words around it allow the phrase there. The phrase occurs
+where the lists of both its rare words meet. All steps are joins and
+aggregations on small keys: whole texts are scanned twice and never shuffled,
+and common words are never listed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertwell.session import state_root
+from alertwell.session import new_workspace, state_root
 
 PHRASE_WORDS = 10
-SENT_ROWS = 2_000_000  # benchmark words and phrases up to this number are sent to every executor
+SENT_ROWS = 2_000_000  # benchmark phrases up to this number are sent to every executor
+WORDS_PER_SCAN = 50_000  # benchmark words looked for at once; more take further scans
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -41,6 +45,7 @@ def benchmark_phrases(items: DataFrame, id_col: str, text_col: str, phrase_words
     """
     last = F.greatest(F.lit(0), F.size("words") - phrase_words)
     runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("words", i + 1, phrase_words))
+    state_root(items.sparkSession)
     return (
         items.select(F.col(f"`{id_col}`").cast("string").alias("item"), words_of(F.col(f"`{text_col}`")).alias("words"))
         .where(F.size("words") > 0)
@@ -51,6 +56,12 @@ def benchmark_phrases(items: DataFrame, id_col: str, text_col: str, phrase_words
     )
 
 
+def _vocabularies(words: DataFrame) -> list[list[str]]:
+    """The distinct words of a benchmark column, in lists short enough for one scan."""
+    every = sorted(row[0] for row in words.distinct().collect())
+    return [every[i : i + WORDS_PER_SCAN] for i in range(0, max(1, len(every)), WORDS_PER_SCAN)]
+
+
 def rarest_words(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """(``phrase_id``, ``word``, ``place``, ``lists``): up to two places of each phrase whose words the corpus has least.
 
@@ -58,8 +69,10 @@ def rarest_words(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     no text holds are left out, since they cannot occur.
     """
     placed = phrases.select("phrase_id", F.posexplode("phrase").alias("place", "word"))
-    known = _sent(placed.select("word").distinct())
-    corpus = texts.select(F.explode("words").alias("word")).join(known, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    corpus = reduce(DataFrame.unionByName, [
+        texts.select(F.explode(F.filter("words", lambda w: w.isin(part))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        for part in _vocabularies(placed.select("word"))
+    ])
     phrase = Window.partitionBy("phrase_id")
     return (
         placed.join(corpus, "word", "left")
@@ -72,43 +85,45 @@ def rarest_words(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def build_index(texts: DataFrame, rare: DataFrame, reach: int) -> DataFrame:
-    """Postings of the rare words: ``key``, ``word``, ``at``, ``around`` and ``n_words``, stored in the shared folder.
+    """A row per text with ``key``, ``n_words`` and ``postings`` of the rare words, stored in the shared folder.
 
-    ``around`` holds the text's words from ``reach`` before to ``reach`` after
-    position ``at``, fewer at either end. Each text has one more row with a
-    null ``word`` that gives its number of words.
+    A posting has the ``word``, its position ``at`` and the words ``around``
+    it, from ``reach`` before to ``reach`` after, fewer at either end.
     """
-    each = texts.select("key", "words", F.posexplode_outer("words").alias("at", "word"))
-    listed = _sent(rare.select("word", F.lit(True).alias("rare")).distinct())
-    first = F.greatest(F.lit(0), F.col("at") - reach)
-    found = each.join(listed, "word", "left").where(F.col("rare") | F.coalesce(F.col("at") == 0, F.lit(True)))
-    rows = F.array(
-        F.when(F.col("rare"), F.struct("word", "at", F.slice("words", first + 1, F.col("at") - first + reach + 1).alias("around"))),
-        F.when(F.coalesce(F.col("at") == 0, F.lit(True)), F.struct(F.lit(None).cast("string").alias("word"), "at", F.lit(None).cast("array<string>").alias("around"))),
-    )
-    return found.select("key", F.size("words").alias("n_words"), F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("p")).select(
-        "key", "p.*", "n_words"
-    ).checkpoint()
+
+    def posting(at: Column) -> Column:
+        first = F.greatest(F.lit(0), at - reach)
+        return F.struct(F.get("words", at).alias("word"), at.alias("at"), F.slice("words", first + 1, at - first + reach + 1).alias("around"))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("words")), lambda at: at < F.size("words"))
+    folder = new_workspace(texts.sparkSession, "word_index")
+    for number, part in enumerate(_vocabularies(rare.select("word"))):
+        listed = F.transform(F.filter(places, lambda at: F.get("words", at).isin(part)), posting)
+        index = texts.select("key", F.when(F.lit(number == 0), F.size("words")).alias("n_words"), listed.alias("postings"))
+        index.write.mode("append").parquet(folder)
+    return texts.sparkSession.read.parquet(folder)
 
 
 def _starts(index: DataFrame, rare: DataFrame) -> DataFrame:
     """Every posting as the place where a phrase would start, for each phrase that lists its word."""
-    return index.where("word IS NOT NULL").join(_sent(rare), "word").select(
-        "key", "phrase_id", "place", "lists", "at", "around", (F.col("at") - F.col("place")).alias("start")
+    return index.select("key", F.inline("postings")).join(_sent(rare), "word").select(
+        "key", "phrase_id", "place", "lists", (F.col("at") - F.col("place")).alias("start")
     )
 
 
 def phrase_matches(index: DataFrame, phrases: DataFrame, rare: DataFrame, reach: int) -> DataFrame:
     """(``key``, ``phrase_id``, ``start``, ``n``): all places where a phrase of ``n`` words stands word for word."""
-    met = (
-        _starts(index, rare).where("start >= 0")
-        .groupBy("key", "phrase_id", "start", "lists")
-        .agg(F.count_distinct("place").alias("agree"), F.min(F.struct("at", "around")).alias("one"))
+    first_around = F.greatest(F.lit(0), F.col("at") - reach)
+    stands = F.slice("around", F.greatest(F.lit(1), F.col("start") - first_around + 1), F.size("phrase")) == F.col("phrase")
+    listed = rare.join(phrases.select("phrase_id", "phrase"), "phrase_id")
+    starts = index.select("key", F.inline("postings")).join(_sent(listed), "word").withColumn("start", F.col("at") - F.col("place"))
+    return (
+        starts.where((F.col("start") >= 0) & stands)
+        .groupBy("key", "phrase_id", "start", "lists", F.size("phrase").alias("n"))
+        .agg(F.count_distinct("place").alias("agree"))
         .where(F.col("agree") == F.col("lists"))
+        .select("key", "phrase_id", "start", "n")
     )
-    begin = F.col("start") - F.greatest(F.lit(0), F.col("one.at") - reach)
-    stands = F.slice("one.around", begin + 1, F.size("phrase")) == F.col("phrase")
-    return met.join(_sent(phrases), "phrase_id").where(stands).select("key", "phrase_id", "start", F.size("phrase").alias("n"))
 
 
 def proximity_matches(index: DataFrame, rare: DataFrame, within: int) -> DataFrame:
@@ -134,7 +149,6 @@ def contamination(
     benchmark rows with a phrase in the text; a row without an id marks words
     but is not named.
     """
-    state_root(docs.sparkSession)
     text = F.col(f"`{text_col}`")
     # Rows that share an id are told apart by their text; copies of one row get the same result.
     key = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("text_hash")).alias("key")
@@ -153,7 +167,7 @@ def contamination(
         .select("key", F.explode("items").alias("item")).groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
     found = hits.join(named, "key", "left")
-    every = index.where("word IS NULL").select("key", "n_words").alias("d")
+    every = index.where("n_words IS NOT NULL").select("key", "n_words").alias("d")
     same = F.col("d.key").eqNullSafe(F.col("m.key"))
     return every.join(found.alias("m"), same, "left").select(
         F.col("d.key.id").alias(id_col),

@@ -50,7 +50,8 @@ def test_equals_brute_force(spark, monkeypatch):
     got = sorted((tuple(r) for r in d.contamination(docs_df, items_df).collect()), key=str)
     assert got == want
     assert sum(n_hit > 0 for _, _, n_hit, _ in want) > 20
-    monkeypatch.setattr(d, "SENT_ROWS", 0)  # a benchmark too large to send to all executors
+    monkeypatch.setattr(d, "SENT_ROWS", 0)  # a benchmark too large to send to all executors or to look for at once
+    monkeypatch.setattr(d, "WORDS_PER_SCAN", 30)
     assert sorted((tuple(r) for r in d.contamination(docs_df, items_df).collect()), key=str) == want
 
 
