@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 
 from alertwell.llm.byte_bpe import ByteBpe, PieceIds
 from alertwell.llm.tables import free_name, share_tokenizer
+from alertwell.llm.words import remember
 
 KNOWN_PAIRS = 1_000_000  # rows of the pair table kept before it starts anew; bounds memory only
 
@@ -155,16 +155,18 @@ class Decoder:
         return self.table[places].tobytes()
 
 
-@lru_cache(maxsize=1)
 def piece_encoder(tokenizer: str) -> PieceIds:
     """The encoder of a tokenizer file's text; a worker keeps it for the tasks that follow."""
-    bpe = ByteBpe.parse(tokenizer)
-    return PieceIds(bpe, Encoder(bpe).encode_word)
+
+    def make() -> PieceIds:
+        bpe = ByteBpe.parse(tokenizer)
+        return PieceIds(bpe, Encoder(bpe).encode_word)
+
+    return remember(("encoder", tokenizer), make)
 
 
-@lru_cache(maxsize=1)
 def decoder(tokenizer: str) -> Decoder:
-    return Decoder(ByteBpe.parse(tokenizer))
+    return remember(("decoder", tokenizer), lambda: Decoder(ByteBpe.parse(tokenizer)))
 
 
 def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:

@@ -26,7 +26,7 @@ PRE_TOKEN = (
 # Where no two white-space characters meet, pre-tokens end before every single space and around every line break.
 PIECE = re.compile(r" ?[^ \n]+|[ \n]")
 SPACE_RUN = re.compile(r"\s\s")
-KNOWN_PIECES = 600_000  # pieces and pre-tokens remembered per worker; bounds memory, others are encoded each time
+KNOWN_PIECES = 400_000  # pieces and pre-tokens remembered per worker; bounds memory, others are encoded each time
 
 
 def byte_letters() -> dict[str, int]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from alertwell.llm.hashed_linear import learn, slots_of, with_scores
 from alertwell.llm.tables import prepare_workers
-from alertwell.llm.words import WordCodes
+from alertwell.llm.words import WordCodes, remember
 
 TRAINING_TEXTS = 12_000
 SHARE = 0.08  # of a text's words, beyond which a check votes
@@ -48,7 +48,9 @@ def _code(word: str) -> int:
     return crc32(word.encode()) << 32 | (crc32(shape.encode()) & 0xFFFFFF) << 8 | bits
 
 
-CODES = WordCodes(_code)
+def codes_of(text: str) -> np.ndarray:
+    """Codes of the text's words, which end at white space."""
+    return remember("quality", lambda: WordCodes(_code)).of(text.split())
 
 
 def _shares(codes: np.ndarray) -> np.ndarray:
@@ -61,12 +63,12 @@ def _shares(codes: np.ndarray) -> np.ndarray:
 
 def votes(text: str) -> int:
     """The checks that find the text bad, one bit each; none do for a text without words."""
-    return int(np.packbits(_shares(CODES.of(text.split())) > SHARE, bitorder="little")[0])
+    return int(np.packbits(_shares(codes_of(text)) > SHARE, bitorder="little")[0])
 
 
 def features(text: str) -> np.ndarray:
     """Slots of word shapes and of repetition, each with the magnitude of its share of the words."""
-    codes = CODES.of(text.split())
+    codes = codes_of(text)
     shapes, counts = np.unique(codes >> np.uint64(8) & np.uint64(0xFFFFFF), return_counts=True)
     size = np.floor(np.log2(np.maximum(counts / max(1, len(codes)), 1e-3))).astype(np.int64) + 16
     repeats = np.ceil(_shares(codes)[-2:] * 10).astype(np.uint64) + np.array([0, 32], dtype=np.uint64)

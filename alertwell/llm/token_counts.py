@@ -9,7 +9,6 @@ no pair has a merge. What counts is how many symbols are left.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import types as T
 
 from alertwell.llm.byte_bpe import KNOWN_PIECES, ByteBpe
 from alertwell.llm.tables import free_name, share_tokenizer
+from alertwell.llm.words import remember
 
 NO_MERGE = np.iinfo(np.int64).max
 
@@ -88,10 +88,9 @@ class Counter:
         return [sum(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
 
-@lru_cache(maxsize=1)
 def counter(tokenizer: str) -> Counter:
     """The counter of a tokenizer file's text; a worker keeps it for the tasks that follow."""
-    return Counter(ByteBpe.parse(tokenizer))
+    return remember(("counter", tokenizer), lambda: Counter(ByteBpe.parse(tokenizer)))
 
 
 def count_tokens(df: DataFrame, tokenizer_file: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:

@@ -18,7 +18,6 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -30,6 +29,7 @@ from tokenizers import Tokenizer
 
 from alertwell.llm.byte_bpe import ByteBpe, PieceIds, byte_letters
 from alertwell.llm.tables import share_tokenizer
+from alertwell.llm.words import remember
 from alertwell.session import new_workspace
 from alertwell.sources.files import full_address, open_storage
 
@@ -167,17 +167,20 @@ class IdFile:
         return out
 
 
-@lru_cache(maxsize=1)
 def library_encoder(tokenizer: str) -> PieceIds:
     """Ids by the ``tokenizers`` library, asked once for each pre-token; a worker keeps it for later tasks."""
-    model = Tokenizer.from_str(tokenizer).model
-    letters = {byte: letter for letter, byte in byte_letters().items()}
 
-    def encode_word(word: str) -> bytes:
-        ids = [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def make() -> PieceIds:
+        model = Tokenizer.from_str(tokenizer).model
+        letters = {byte: letter for letter, byte in byte_letters().items()}
 
-    return PieceIds(ByteBpe.parse(tokenizer), encode_word)
+        def encode_word(word: str) -> bytes:
+            ids = [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return PieceIds(ByteBpe.parse(tokenizer), encode_word)
+
+    return remember(("library", tokenizer), make)
 
 
 def write_token_files(

@@ -18,18 +18,24 @@ from pyspark.sql import functions as F
 
 from alertwell.llm.hashed_linear import learn, slots_of, with_scores
 from alertwell.llm.tables import prepare_workers
-from alertwell.llm.words import WordCodes
+from alertwell.llm.words import WordCodes, remember
 
 TRAINING_TEXTS = 12_000
 LETTERS = re.compile(r"[^\W\d_]+")
-WORDS = WordCodes(lambda word: crc32(word.encode()))
-STEMS = WordCodes(lambda word: crc32(word[:4].encode()) << 32 | crc32(word[:6].encode()))  # first four and six letters
+
+
+def _codes() -> tuple[WordCodes, WordCodes]:
+    """Codes of words, and of their first four and first six letters."""
+    return (
+        WordCodes(lambda word: crc32(word.encode())),
+        WordCodes(lambda word: crc32(word[:4].encode()) << 32 | crc32(word[:6].encode())),
+    )
 
 
 def features(text: str) -> np.ndarray:
     """The slots of a text's features, unsorted and with repeats."""
     found = LETTERS.findall(text.lower())
-    words, stems = WORDS.of(found), STEMS.of(found)
+    words, stems = (codes.of(found) for codes in remember("toxicity", _codes))
     ahead = words * np.uint64(0x100000001B3)
     return slots_of([words, stems >> np.uint64(32), stems & np.uint64(0xFFFFFFFF), ahead[:-1] + words[1:], ahead[:-2] + words[2:]])
 

@@ -1,12 +1,26 @@
-"""Numbers that stand for words, so that whole texts become arrays."""
+"""Numbers that stand for words, so that whole texts become arrays, and what workers remember between tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
+from typing import Any
 
 import numpy as np
 
-KNOWN_WORDS = 500_000  # words remembered per worker; bounds memory, others are coded each time
+KNOWN_WORDS = 300_000  # words remembered per worker; bounds memory, others are coded each time
+_REMEMBERED: dict[Hashable, Any] = {}
+
+
+def remember(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned for this key, as long as the worker asks for no other key.
+
+    A Python worker serves many tasks and operators one after another; it keeps
+    the tables of one of them, so their sizes do not add up.
+    """
+    if key not in _REMEMBERED:
+        _REMEMBERED.clear()
+        _REMEMBERED[key] = make()
+    return _REMEMBERED[key]
 
 
 class WordCodes(dict):
