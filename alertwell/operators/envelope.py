@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alertwell.config import ENVELOPE_NAMES
-
 
 def timestamp_type() -> Column:
     """Timestamp kind as stored: 0 none, 1 create time, 2 log-append time.

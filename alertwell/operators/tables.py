@@ -152,14 +152,6 @@ def write_stage(spark: SparkSession, stage: str, run_id: str, rows: DataFrame) -
         spark.catalog.dropTempView(view)
 
 
-def read_stage(spark: SparkSession, stage: str, run_id: str | None = None) -> DataFrame:
-    """Staged rows of exactly one run (partition-pruned), or of every run."""
-    df = spark.table(stage)
-    if run_id is not None:
-        df = df.where(F.col("ingest_run") == F.lit(run_id))
-    return df
-
-
 def staged_partitions(spark: SparkSession, stage: str) -> list[tuple[str, int]]:
     """(run, batch) of every staged partition, from the catalog; no data is read."""
     out = []
@@ -169,18 +161,9 @@ def staged_partitions(spark: SparkSession, stage: str) -> list[tuple[str, int]]:
     return out
 
 
-def drop_stage_runs(spark: SparkSession, stage: str, run_ids: list[str] | None = None) -> int:
-    """Removes the staged rows and files of the given runs (all runs if None).
-
-    Runs match exactly: no prefix match, and ':' and '+' count. Partitions are
-    dropped with full specs. Returns the number of partitions dropped.
-    """
-    wanted = None if run_ids is None else set(run_ids)
-    specs = [
-        f"PARTITION (ingest_run = {sql_string(r)}, ingest_batch = {b})"
-        for r, b in staged_partitions(spark, stage)
-        if wanted is None or r in wanted
-    ]
+def drop_staged(spark: SparkSession, stage: str, partitions: list[tuple[str, int]]) -> int:
+    """Removes the staged rows and files of exactly the given (run, batch) partitions; returns their number."""
+    specs = [f"PARTITION (ingest_run = {sql_string(r)}, ingest_batch = {b})" for r, b in partitions]
     # One statement per bounded group of partitions keeps each command small.
     for i in range(0, len(specs), 500):
         spark.sql(f"ALTER TABLE {stage} DROP IF EXISTS " + ", ".join(specs[i : i + 500]))

@@ -10,7 +10,6 @@ narrowly before they are grouped by observation.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +50,6 @@ def coordinate_struct() -> Column:
 # Deliveries
 
 
-TOPIC_DELIVERY_SUMMARY_SQL = """
-SELECT topic, count(*) AS alerts, count(DISTINCT object_id) AS objects,
-       max("offset") AS max_offset, max("timestamp") AS max_timestamp
-FROM ztf_replay GROUP BY topic
-"""
-
-
 def delivery_summary(table_rows: DataFrame) -> DataFrame:
     """Per topic of a survey table: rows, distinct objects, highest offset, latest time."""
     return table_rows.groupBy("topic").agg(
@@ -461,10 +453,6 @@ def stamp_listing(stamps: DataFrame) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 # ---------------------------------------------------------------------------
 # Positional matching
 

@@ -12,8 +12,8 @@ publish skips coordinates the table already holds, so each message lands once.
 
 from __future__ import annotations
 
-import datetime as _dt
 import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +27,19 @@ from alertwell.operators.tables import (
     append,
     create_stage,
     create_table,
-    drop_stage_runs,
+    drop_staged,
     read_snapshot,
     snapshot_exists,
+    sql_string,
     staged_partitions,
     write_snapshot,
     write_stage,
 )
 from alertwell.plans.lake import Lake
-from alertwell.sources.log import is_valid, peek, subscribed, valid_messages
+from alertwell.session import state_root
+from alertwell.sources.log import in_ranges, is_valid, peek, subscribed, valid_messages
+
+SENT_COORDINATES = 1_000_000  # coordinates up to this number are sent to every executor
 
 COMMITS_SCHEMA = T.StructType(
     [
@@ -84,7 +88,7 @@ def setup(spark: SparkSession, lake: Lake, project: str, messages: DataFrame, to
     if not spark.catalog.tableExists(lake.table(project)):
         payload = sample_payload(spark, lake, project)
         created = create_table(spark, lake.table(project), payload, lake.provider)
-    create_stage(spark, lake.stage(project), lake.table(project), lake.provider)
+    create_stage(spark, lake.stage(project), lake.table(project))
     if created or not snapshot_exists(spark, lake.snapshot_path(project)):
         write_snapshot(spark, lake.table(project), lake.snapshot_path(project))
     return {"sample": {k: sample[k] for k in COORDINATE}, "created": created}
@@ -139,13 +143,14 @@ def publish(spark: SparkSession, lake: Lake, project: str) -> dict:
     """
     table, stage = lake.table(project), lake.stage(project)
     spark.catalog.refreshTable(stage)
-    runs = sorted({r for r, _ in staged_partitions(spark, stage)})
+    partitions = staged_partitions(spark, stage)
+    runs = sorted({r for r, _ in partitions})
     if not runs:
         return {"runs": [], "published": 0}
     staged = spark.table(stage).where(F.col("ingest_run").isin(runs)).drop(*STAGE_PARTITIONS)
     published = append(spark, table, fresh_rows(spark.table(table), staged))
     spark.catalog.refreshTable(table)
-    drop_stage_runs(spark, stage, runs)
+    drop_staged(spark, stage, partitions)  # not what was staged since: that is for the next publish
     return {"runs": runs, "published": published}
 
 
@@ -171,14 +176,29 @@ def held_in_range(table_rows: DataFrame, candidates: DataFrame) -> DataFrame:
 def fresh_rows(table_rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per candidate coordinate that the table does not hold yet.
 
-    NULL counts as a value in coordinates. The table side is cut to the
-    candidates' offset ranges first (``held_in_range``).
+    NULL counts as a value in coordinates. Coordinates alone decide which
+    candidates are repeated or already in the table; usually none are, and all
+    rows pass straight through. Otherwise only the repeated ones are shuffled
+    whole.
     """
-    cand = candidates.dropDuplicates(COORDINATE)
-    held = held_in_range(table_rows, cand)
-    held = held.select(*[F.col(c).alias(f"_held_{c}") for c in COORDINATE])
-    cond = [cand[c].eqNullSafe(held[f"_held_{c}"]) for c in COORDINATE]
-    return cand.join(held, cond, "left_anti")
+    state_root(candidates.sparkSession)
+    asked = candidates.select(*COORDINATE)
+    repeated = asked.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*COORDINATE, F.lit(False).alias("held"))
+    held = held_in_range(table_rows, asked).select(*COORDINATE, F.lit(True).alias("held"))
+    seen = repeated.unionByName(_matching(held, asked.distinct(), "left_semi")).groupBy(*COORDINATE).agg(F.max("held").alias("held")).checkpoint()
+    known = seen.count()
+    if known == 0:
+        return candidates
+    side = F.broadcast if known <= SENT_COORDINATES else (lambda df: df)
+    once = _matching(candidates, side(seen), "left_anti")
+    again = _matching(candidates, side(seen.where(~F.col("held"))), "left_semi")
+    return once.unionByName(again.dropDuplicates(COORDINATE))
+
+
+def _matching(rows: DataFrame, coordinates: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on the coordinate, NULL matching NULL."""
+    same = [rows[c].eqNullSafe(F.col(f"_other_{c}")) for c in COORDINATE]
+    return rows.join(coordinates.select(*[F.col(c).alias(f"_other_{c}") for c in COORDINATE]), same, how)
 
 
 # ---------------------------------------------------------------------------
@@ -203,9 +223,16 @@ def read_positions(spark: SparkSession, lake: Lake, project: str) -> DataFrame:
 
 
 def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """Messages at or after their partition's position; all of a partition without one."""
-    joined = messages.join(positions, ["topic", "partition"], "left")
-    return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop("position")
+    """Messages at or after their partition's position; all of a partition without one.
+
+    Positions, one per log partition, become literal offset bounds that reach
+    the scan, so messages read before are not read again.
+    """
+    known = [(r.topic, r.partition, r.position) for r in positions.collect()]
+    read = F.lit(False)
+    for topic, partition, position in known:
+        read |= (F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") < position)
+    return messages.where(~read) if known else messages
 
 
 def commit_positions(spark: SparkSession, lake: Lake, project: str, run_id: str, ends: DataFrame) -> None:
@@ -243,14 +270,14 @@ def stage_unread(
     same run id rewrites the same batches instead of adding copies.
     """
     payload = pinned_payload(spark, lake, project)
-    create_stage(spark, lake.stage(project), lake.table(project), lake.provider)
+    create_stage(spark, lake.stage(project), lake.table(project))
     todo = unread(subscribed(messages, topics), read_positions(spark, lake, project))
     # End positions are fixed before reading, so a log that grows meanwhile
     # is read up to the same point that is committed. One row per partition.
     end_rows = todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).collect()
     ends = spark.createDataFrame(end_rows, "topic string, partition int, end bigint")
-    bounded = todo.join(F.broadcast(ends), ["topic", "partition"]).where(F.col("offset") < F.col("end"))
-    rows = conformed_rows(bounded.drop("end"), payload)
+    bounded = in_ranges(todo, [(r.topic, r.partition, None, r.end) for r in end_rows])
+    rows = conformed_rows(bounded, payload)
     staged = rows.withColumn("ingest_batch", batch_key(F.lit(run_id), batch_size))
     write_stage(spark, lake.stage(project), run_id, staged)
     return ends
@@ -359,7 +386,7 @@ def drain_stream(
     if not spark.catalog.tableExists(lake.table(project)):
         raise ValueError(f"table {lake.table(project)} does not exist; run setup first")
     payload = pinned_payload(spark, lake, project)
-    create_stage(spark, lake.stage(project), lake.table(project), lake.provider)
+    create_stage(spark, lake.stage(project), lake.table(project))
     rows = conformed_rows(subscribed(stream, topics), payload)
     stage = lake.stage(project)
 
@@ -382,10 +409,6 @@ def drain_stream(
     return publish(spark, lake, project)
 
 
-def now_utc() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc)
-
-
 # ---------------------------------------------------------------------------
 # Table maintenance
 
@@ -411,7 +434,8 @@ def publish_run(spark: SparkSession, lake: Lake, project: str, run_id: str) -> N
 
 def clean_run(spark: SparkSession, lake: Lake, project: str, run_id: str) -> int:
     """Drops one run's staged rows and files; other runs, even near-equal ids, stay."""
-    return drop_stage_runs(spark, lake.stage(project), [run_id])
+    stage = lake.stage(project)
+    return drop_staged(spark, stage, [(r, b) for r, b in staged_partitions(spark, stage) if r == run_id])
 
 
 def dedup_rewrite(spark: SparkSession, lake: Lake, project: str) -> int:
@@ -419,8 +443,10 @@ def dedup_rewrite(spark: SparkSession, lake: Lake, project: str) -> int:
 
     Only rows of repeated coordinates are shuffled for the dedup (the set of
     repeated coordinates is small and broadcast by adaptive execution). The
-    new contents are written in full under a new name and swapped in by
-    renames, so readers see the old or the new table, never part of either.
+    new contents are written in full before one change makes them the table's:
+    a new location in the catalog for Parquet, one overwriting commit for other
+    formats. A run stopped at any point leaves the old or the new rows, never
+    part of either. The old files stay for readers that still use them.
     Returns the number of rows removed.
     """
     from alertwell.plans.table_reports import duplicate_coordinates, prefixed, coordinate_match
@@ -439,13 +465,13 @@ def dedup_rewrite(spark: SparkSession, lake: Lake, project: str) -> int:
         single = rows.join(d, coordinate_match(rows, d), "left_anti")
         repeated = rows.join(d, coordinate_match(rows, d), "left_semi").dropDuplicates(COORDINATE)
         fresh = single.unionByName(repeated)
-        new_name = f"`{lake.namespace}`.`{project}__rewrite`"
-        old_name = f"`{lake.namespace}`.`{project}__replaced`"
-        spark.sql(f"DROP TABLE IF EXISTS {new_name}")
-        fresh.write.format(lake.provider).saveAsTable(new_name)
-        spark.sql(f"ALTER TABLE {table} RENAME TO {old_name}")
-        spark.sql(f"ALTER TABLE {new_name} RENAME TO {table}")
-        spark.sql(f"DROP TABLE {old_name}")
+        if lake.provider == "parquet":
+            folder = f"{lake.root}/rewrites/{project}-{uuid.uuid4().hex}"
+            fresh.write.parquet(folder)
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
+            spark.catalog.refreshTable(table)
+        else:
+            fresh.writeTo(table).overwrite(F.lit(True))
         if snapshot_exists(spark, lake.snapshot_path(project)) is False:
             write_snapshot(spark, table, lake.snapshot_path(project))
         return int(removed)

@@ -9,18 +9,26 @@ from pyspark.sql import SparkSession
 from alertwell.session import new_namespace
 
 
+def quoted(namespace: str) -> str:
+    """A namespace of one or more levels with every level quoted."""
+    return ".".join(f"`{level}`" for level in namespace.split("."))
+
+
 @dataclass(frozen=True)
 class Lake:
     """Catalog namespace plus a shared root folder for files and checkpoints.
 
     One table, one staging table, one sample, one schema snapshot and one
     stream checkpoint per project, so projects never mix their state even when
-    their run ids are equal.
+    their run ids are equal. ``namespace`` may name a catalog too, as in
+    ``lake.silver``. Staging is always Parquet in Spark's own catalog; with
+    tables in another catalog, ``stage_namespace`` says where.
     """
 
     namespace: str
     root: str
     provider: str = "parquet"
+    stage_namespace: str | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, provider: str = "parquet") -> "Lake":
@@ -28,16 +36,16 @@ class Lake:
         return cls(ns, root, provider)
 
     def table(self, project: str) -> str:
-        return f"`{self.namespace}`.`{project}`"
+        return f"{quoted(self.namespace)}.`{project}`"
 
     def stage(self, project: str) -> str:
-        return f"`{self.namespace}`.`{project}_stage`"
+        return f"{quoted(self.stage_namespace or self.namespace)}.`{project}_stage`"
 
     def commits(self) -> str:
-        return f"`{self.namespace}`.`offset_commits`"
+        return f"{quoted(self.namespace)}.`offset_commits`"
 
     def quarantine(self) -> str:
-        return f"`{self.namespace}`.`quarantine`"
+        return f"{quoted(self.namespace)}.`quarantine`"
 
     def sample_path(self, project: str) -> str:
         return f"{self.root}/schemas/{project}/sample"

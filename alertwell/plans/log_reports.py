@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertwell.operators.envelope import envelope_columns, hour_floor
-from alertwell.plans.common import log_of, project_topic_map, read_table, table_path, topics_of
+from alertwell.plans.common import log_of, project_topic_map, table_path, topics_of
 from alertwell.session import state_root
 from alertwell.sources.log import is_valid, peek, subscribed, valid_messages
 
@@ -295,7 +295,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = (
         log.join(F.broadcast(pt), "topic")
         .join(
-            positions.withColumn("project", F.regexp_replace("group_id", "^alert-ingest-", "")).drop("group_id"),
+            F.broadcast(
+                positions.where(F.col("group_id").startswith("alert-ingest-"))
+                .withColumn("project", F.regexp_replace("group_id", "^alert-ingest-", "")).drop("group_id")
+            ),
             ["project", "topic", "partition"],
             "left",
         )

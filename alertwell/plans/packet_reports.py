@@ -50,14 +50,6 @@ def bad_packet_listing(quarantined: DataFrame) -> DataFrame:
 # Writer schemas
 
 
-def pinned_schema_md5(spark: SparkSession, messages: DataFrame) -> str:
-    """md5 of the writer schema of the sampled first valid packet; one row reaches the driver."""
-    row = header_schemas(peek(spark, messages).select("value")).select(SCHEMA_MD5).first()
-    if row is None:
-        raise ValueError("no valid message to pin a schema from")
-    return row[SCHEMA_MD5]
-
-
 def pinned_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """(project, pinned_fields): top-level field names of each project's pinned schema.
 

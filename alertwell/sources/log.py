@@ -56,6 +56,8 @@ def stream_kafka(
     Starts at the earliest retained offsets on a fresh checkpoint; afterwards
     the checkpoint holds the read position. The Kafka source has no transport
     error column (failed fetches fail the query), so ``error`` is NULL.
+    Messages that expired before they were read fail the query too, unless
+    ``failOnDataLoss`` is passed as ``"false"``.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -63,7 +65,6 @@ def stream_kafka(
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
         .option("maxOffsetsPerTrigger", str(max_messages))
-        .option("failOnDataLoss", "false")
     )
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -93,15 +94,6 @@ def project_topics(spark: SparkSession, topic_lists_path: str, project: str) ->
     return list(dict.fromkeys(topics))
 
 
-def all_project_topics(spark: SparkSession, topic_lists_path: str) -> dict[str, list[str]]:
-    """Every project's topics; the configuration table has one small row per project."""
-    out: dict[str, list[str]] = {}
-    for row in spark.read.parquet(topic_lists_path).select("project", "topics").collect():
-        names = json.loads(row["topics"])
-        out[row["project"]] = list(dict.fromkeys(names))
-    return out
-
-
 def subscribed(messages: DataFrame, topics: list[str]) -> DataFrame:
     """Messages of the subscribed topics; the predicate reaches the Parquet scan."""
     return messages.where(F.col("topic").isin(list(topics)))
@@ -117,18 +109,38 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return messages.where(is_valid())
 
 
-def peek(spark: SparkSession, messages: DataFrame) -> DataFrame:
-    """One valid message at the lowest valid offset of some partition.
+def in_ranges(messages: DataFrame, ranges: list[tuple[str, int, int | None, int | None]]) -> DataFrame:
+    """Messages in offset ranges, given as topic, partition, first offset and end (exclusive; None: no bound).
+
+    The ranges are literals, so the scan skips row groups outside them. There
+    is one range per log partition.
+    """
+    keep = F.lit(False)
+    for topic, partition, first, end in ranges:
+        inside = (F.col("topic") == topic) & (F.col("partition") == partition)
+        if first is not None:
+            inside &= F.col("offset") >= first
+        if end is not None:
+            inside &= F.col("offset") < end
+        keep |= inside
+    return messages.where(keep)
+
+
+def peek(spark: SparkSession, messages: DataFrame, first_step: int = 1_000) -> DataFrame:
+    """The valid message at the lowest offset of the first log partition that has one.
 
     Reads without a checkpoint and commits nothing, so the message stays
-    available to ingestion. The per-partition minimum is a map-side partial
-    aggregate; only one coordinate per partition is shuffled.
+    available to ingestion. One pass over the coordinates finds where each
+    partition starts; packets are then read in short offset ranges from there,
+    each wider than the one before, until one holds a valid message.
     """
-    firsts = (
-        messages.where(is_valid())
-        .groupBy("topic", "partition")
-        .agg(F.min("offset").alias("offset"))
-        .orderBy("topic", "partition")
-        .limit(1)
-    )
-    return messages.join(firsts, ["topic", "partition", "offset"], "left_semi").limit(1)
+    spans = messages.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    for span in spans.orderBy("topic", "partition").collect():
+        low, step = span.low, first_step
+        while low <= span.high:
+            part = in_ranges(messages, [(span.topic, span.partition, low, low + step)])
+            found = valid_messages(part).agg(F.min("offset")).first()[0]
+            if found is not None:
+                return valid_messages(in_ranges(messages, [(span.topic, span.partition, found, found + 1)])).limit(1)
+            low, step = low + step, step * 4
+    return messages.limit(0)
