@@ -557,3 +557,54 @@ def run_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+# ---------------------------------------------------------------------------
+# Delivery bursts and outages
+
+TOPIC_RATE_BURSTS_SQL = """
+WITH pt AS (SELECT unnest(from_json(topics, '["VARCHAR"]')) AS topic FROM topic_lists),
+n AS (SELECT topic, date_trunc('hour', "timestamp") AS hour_start, count(*) AS alerts FROM alert_log
+      WHERE topic IN (SELECT topic FROM pt) AND error IS NULL AND octet_length(value) > 0 AND "timestampType" <> -1 GROUP BY 1, 2),
+grid AS (SELECT topic, unnest(generate_series(min(hour_start), (SELECT max(hour_start) FROM n), INTERVAL 1 HOUR)) AS hour_start
+         FROM n GROUP BY topic),
+h AS (SELECT g.topic, g.hour_start, coalesce(n.alerts, 0) AS alerts FROM grid g LEFT JOIN n USING (topic, hour_start)),
+s AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY hour_start) > 24 AS full_day,
+             avg(alerts) OVER w AS m, stddev_pop(alerts) OVER w AS sd FROM h
+      WINDOW w AS (PARTITION BY topic ORDER BY hour_start ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT topic, hour_start, alerts, CASE WHEN full_day THEN m END AS mean_24h, CASE WHEN full_day THEN sd END AS sd_24h,
+       CASE WHEN full_day AND alerts > m + 3 * sd + 1e-9 THEN 'burst'
+            WHEN full_day AND alerts < m - 3 * sd - 1e-9 THEN 'outage' ELSE 'normal' END AS status
+FROM s
+"""
+
+
+def topic_rate_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscribed topic and hour, valid alerts against the topic's 24 hours before.
+
+    An hour more than three standard deviations above their mean is a burst,
+    one as far below an outage. Hours without messages count 0, from a topic's
+    first hour to the last hour of any topic; a topic's first day has no mean.
+    """
+    topics = project_topic_map(spark, data_dir).select("topic").distinct()
+    counts = (
+        valid_messages(log_of(spark, data_dir)).where(F.col("timestampType") != -1)
+        .groupBy("topic", hour_floor(F.col("timestamp")).alias("hour_start")).agg(F.count(F.lit(1)).alias("alerts"))
+        .join(F.broadcast(topics), "topic", "left_semi")  # configuration-sized
+    )
+    last = counts.agg(F.max("hour_start").alias("last"))
+    hours = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    grid = counts.groupBy("topic").agg(F.min("hour_start").alias("first")).join(F.broadcast(last)).select("topic", hours)
+    day = Window.partitionBy("topic").orderBy("hour_start").rowsBetween(-24, -1)
+    whole_day = F.count(F.lit(1)).over(day) == 24
+    alerts, mean, spread, margin = F.col("alerts"), F.col("mean_24h"), 3 * F.col("sd_24h"), 1e-9
+    return (
+        grid.join(counts, ["topic", "hour_start"], "left")
+        .select("topic", "hour_start", F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"))
+        .withColumn("mean_24h", F.when(whole_day, F.avg("alerts").over(day)))
+        .withColumn("sd_24h", F.when(whole_day, F.stddev_pop("alerts").over(day)))
+        .withColumn(
+            "status",
+            F.when(alerts > mean + spread + margin, "burst").when(alerts < mean - spread - margin, "outage").otherwise("normal"),
+        )
+    )

@@ -99,3 +99,11 @@ def test_offset_gaps_of_the_given_logs_match_sql(spark, folder):
 def test_run_offset_ranges_hold_for_any_block_size(spark, folder, block):
     got = bag(log_reports.run_offset_ranges(spark, folder, block).collect())
     assert got == bag(duck(folder).execute(log_reports.RUN_OFFSET_RANGES_SQL).fetchall())
+
+
+def test_topic_rate_bursts_match_sql(spark, folder):
+    def rows(found):
+        return bag([tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in found])
+
+    got = log_reports.topic_rate_bursts(spark, folder).collect()
+    assert rows(got) == rows(duck(folder).execute(log_reports.TOPIC_RATE_BURSTS_SQL).fetchall())
