@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 import regex
 
 # White space as Unicode defines it; ``\\s`` of the regex module also takes U+001C to U+001F.
-SPACE = r"\t\n\x0b\f\r \x85\xa0  -     　"
+SPACE = r"\t\n\x0b\f\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PRE_TOKEN = (
     r"'s|'t|'re|'ve|'m|'ll|'d"
     r"| ?\p{L}+| ?\p{N}+"
