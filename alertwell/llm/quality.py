@@ -53,26 +53,35 @@ def codes_of(text: str) -> np.ndarray:
     return remember("quality", lambda: WordCodes(_code)).of(text.split())
 
 
+def _repeated(codes: np.ndarray) -> np.ndarray:
+    """The shares of the text's words that equal the word before them, and the one before that."""
+    words = (codes >> np.uint64(32)).astype(np.uint32)
+    return np.array([np.count_nonzero(words[gap:] == words[:-gap]) for gap in (1, 2)]) / max(1, len(codes))
+
+
 def _shares(codes: np.ndarray) -> np.ndarray:
     """For each check, the share of the text's words that it holds for."""
-    n = max(1, len(codes))
-    flags = [np.count_nonzero(codes & np.uint64(1 << i)) / n for i in range(len(WORD_CHECKS))]
-    words = codes >> np.uint64(32)
-    return np.array([*flags, np.count_nonzero(words[1:] == words[:-1]) / n, np.count_nonzero(words[2:] == words[:-2]) / n])
+    flags = codes.astype(np.uint8)
+    found = [np.count_nonzero(flags & np.uint8(1 << i)) for i in range(len(WORD_CHECKS))]
+    return np.append(np.array(found) / max(1, len(codes)), _repeated(codes))
 
 
-def votes(text: str) -> int:
-    """The checks that find the text bad, one bit each; none do for a text without words."""
-    return int(np.packbits(_shares(codes_of(text)) > SHARE, bitorder="little")[0])
+def votes(codes: np.ndarray) -> int:
+    """The checks that find a text bad, one bit each; none do for a text without words."""
+    return int(np.packbits(_shares(codes) > SHARE, bitorder="little")[0])
 
 
-def features(text: str) -> np.ndarray:
+def slots(codes: np.ndarray) -> np.ndarray:
     """Slots of word shapes and of repetition, each with the magnitude of its share of the words."""
-    codes = codes_of(text)
-    shapes, counts = np.unique(codes >> np.uint64(8) & np.uint64(0xFFFFFF), return_counts=True)
+    shapes, counts = np.unique((codes >> np.uint64(8)).astype(np.uint32) & np.uint32(0xFFFFFF), return_counts=True)
     size = np.floor(np.log2(np.maximum(counts / max(1, len(codes)), 1e-3))).astype(np.int64) + 16
-    repeats = np.ceil(_shares(codes)[-2:] * 10).astype(np.uint64) + np.array([0, 32], dtype=np.uint64)
-    return slots_of([shapes << np.uint64(8) | size.astype(np.uint64), repeats])
+    repeats = np.ceil(_repeated(codes) * 10).astype(np.uint64) + np.array([0, 32], dtype=np.uint64)
+    return slots_of([shapes.astype(np.uint64) << np.uint64(8) | size.astype(np.uint64), repeats])
+
+
+def features(text: str) -> np.ndarray:
+    """The slots of a text."""
+    return slots(codes_of(text))
 
 
 def bad_likelihoods(patterns: dict[int, int]) -> dict[int, float]:
@@ -109,8 +118,9 @@ def train_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, wanted = batch["text"].to_pylist(), batch["example"].to_pylist()
-            slots = [np.unique(features(t)).tobytes() if w else None for t, w in zip(texts, wanted)]
-            columns = [batch["id"], pa.array(map(votes, texts), pa.int32()), pa.array(slots, pa.binary())]
+            coded = list(map(codes_of, texts))
+            found = [np.unique(slots(codes)).tobytes() if w else None for codes, w in zip(coded, wanted)]
+            columns = [batch["id"], pa.array(map(votes, coded), pa.int32()), pa.array(found, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "votes", "slots"])
 
     voted = rows.select("id", example.alias("example"), "text").mapInArrow(vote, f"id {id_type}, votes int, slots binary").checkpoint()
