@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from alertwell.functions.avro import PacketError, PacketReader, SchemaMismatch, classify, count_records
+from alertwell.functions.avro import PacketError, PacketReader, SchemaMismatch, classify, count_records, parse_header
 from alertwell.session import ship_package
 
 # Extra columns the decoder can add next to the payload.
@@ -41,6 +41,14 @@ def _coordinate(rb: pa.RecordBatch, i: int) -> str:
     return ":".join(parts)
 
 
+def _schema_md5(value: bytes | None) -> str | None:
+    """The md5 of a packet's writer schema; None where no header can be read."""
+    try:
+        return hashlib.md5(parse_header(value).schema_text).hexdigest() if value else None
+    except PacketError:
+        return None
+
+
 def decode_packets(
     messages: DataFrame,
     payload: T.StructType,
@@ -51,6 +59,7 @@ def decode_packets(
     schema_md5: bool = False,
     all_records: bool = False,
     on_error: str = "fail",
+    unless_schema_md5: str | None = None,
 ) -> DataFrame:
     """Adds the first record's payload fields (and optional extras) to each message.
 
@@ -61,7 +70,8 @@ def decode_packets(
     type change fails the job. A packet that is not a readable container with
     a first record fails the job, naming its coordinate, unless ``on_error``
     is ``"null"``: then the payload is NULL and ``decode_error`` holds the
-    reason (``bad_magic``, ``no_record`` or ``corrupt``).
+    reason (``bad_magic``, ``no_record`` or ``corrupt``). Packets whose writer
+    schema has the md5 ``unless_schema_md5`` are left out, records unread.
     """
     if on_error not in ("fail", "null"):
         raise ValueError("on_error must be 'fail' or 'null'")
@@ -93,6 +103,8 @@ def decode_packets(
     def decode(batches):
         reader = PacketReader(payload)
         for rb in batches:
+            if unless_schema_md5 is not None:
+                rb = rb.filter(pa.array([_schema_md5(v) != unless_schema_md5 for v in rb.column(len(pass_names)).to_pylist()], pa.bool_()))
             values = rb.column(len(pass_names)).to_pylist()
             n = len(values)
             cols: list[list] = [[None] * n for _ in payload_names]
@@ -150,28 +162,27 @@ def decode_packets(
     return ordered.mapInArrow(decode, out_schema)
 
 
-def classify_packets(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``reason``: why each value is unreadable as a packet, NULL when readable."""
-    passthrough = [f for f in messages.schema.fields if f.name != value_col]
-    out_schema = T.StructType(list(passthrough) + [T.StructField("reason", T.StringType(), True)])
-    pass_names = [f.name for f in passthrough]
+def unreadable_packets(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """The messages whose non-empty value is unreadable as a packet, with the ``reason``."""
+    out_schema = T.StructType([*messages.schema.fields, T.StructField("reason", T.StringType(), True)])
+    position = messages.columns.index(value_col)
 
     def run(batches):
         for rb in batches:
-            values = rb.column(len(pass_names)).to_pylist()
-            reasons = [None if not v else classify(v) for v in values]
-            arrays = [rb.column(k) for k in range(len(pass_names))]
-            arrays.append(pa.array(reasons, type=pa.string()))
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
+            reasons = pa.array([classify(v) if v else None for v in rb.column(position).to_pylist()], pa.string())
+            checked = pa.RecordBatch.from_arrays([*rb.columns, reasons], names=out_schema.names)
+            yield checked.filter(reasons.is_valid())
 
     ship_package(messages.sparkSession)
-    return messages.select(*pass_names, value_col).mapInArrow(run, out_schema)
+    return messages.mapInArrow(run, out_schema)
 
 
 def header_schemas(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``writer_schema`` (header text) and ``writer_schema_md5``; records stay closed."""
-    from alertwell.functions.avro import parse_header
+    """Adds ``writer_schema_md5`` and ``writer_schema`` (header text); records stay closed.
 
+    The text, often longer than the rest of the row, comes only with the first
+    message of each schema in a task and is NULL in the others.
+    """
     passthrough = [f for f in messages.schema.fields if f.name != value_col]
     out_schema = T.StructType(
         list(passthrough)
@@ -180,6 +191,7 @@ def header_schemas(messages: DataFrame, value_col: str = "value") -> DataFrame:
     pass_names = [f.name for f in passthrough]
 
     def run(batches):
+        told = set()
         for rb in batches:
             values = rb.column(len(pass_names)).to_pylist()
             texts, digests = [], []
@@ -192,8 +204,9 @@ def header_schemas(messages: DataFrame, value_col: str = "value") -> DataFrame:
                     h = parse_header(v)
                 except PacketError as exc:
                     raise RuntimeError(f"cannot read packet header at {_coordinate(rb, i)}: {exc}") from None
-                texts.append(h.schema_text.decode("utf-8", "replace"))
                 digests.append(hashlib.md5(h.schema_text).hexdigest())
+                texts.append(None if digests[-1] in told else h.schema_text.decode("utf-8", "replace"))
+                told.add(digests[-1])
             arrays = [rb.column(k) for k in range(len(pass_names))]
             arrays += [pa.array(texts, type=pa.string()), pa.array(digests, type=pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])

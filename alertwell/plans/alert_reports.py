@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from alertwell.operators.decode import RECORDS, decode_packets
 from alertwell.operators.envelope import envelope_columns
 from alertwell.operators.sky import group_within, match_within
-from alertwell.plans.common import decoded, struct_of, valid_of
+from alertwell.plans.common import JD_UNIX_EPOCH, decoded, struct_of, valid_of
 from alertwell.session import state_root
 
-# Julian date of the Unix epoch, and the offset between Julian and modified Julian dates.
-JD_UNIX_EPOCH = 2440587.5
-MJD_OFFSET = 2400000.5
+MJD_OFFSET = 2400000.5  # between Julian and modified Julian dates
 
 ZTF_CANDIDATE = (
     "struct<jd:double,band:string,ra:double,dec:double,mag:float,mag_err:float,rb:float,"

@@ -9,7 +9,7 @@ push the topic and validity predicates into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,13 @@ from alertwell.operators.decode import decode_packets
 from alertwell.sources.log import project_topics, read_log, subscribed, valid_messages
 
 PROJECTS = ("ztf", "lsst")
+JD_UNIX_EPOCH = 2440587.5  # the Julian date of 1970-01-01T00:00Z
+
+
+def night_of(jd: Column) -> Column:
+    """The UTC date of a Julian date; NULL unless it is finite."""
+    days = F.when(F.abs(jd) < 1e9, F.floor(jd - F.lit(JD_UNIX_EPOCH)))  # false for NaN, which sorts last
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -21,13 +21,15 @@ from pyspark.sql import types as T
 
 from alertwell.config import COORDINATE, DEFAULT_BATCH, ENVELOPE_NAMES, STAGE_PARTITIONS, group_id
 from alertwell.functions.avro import parse_header, payload_struct
-from alertwell.operators.decode import decode_packets
+from alertwell.operators.decode import SCHEMA_TEXT, decode_packets, header_schemas
 from alertwell.operators.envelope import envelope_columns
 from alertwell.operators.tables import (
     append,
     create_stage,
     create_table,
+    ddl_type,
     drop_staged,
+    nullable,
     read_snapshot,
     snapshot_exists,
     sql_string,
@@ -35,7 +37,8 @@ from alertwell.operators.tables import (
     write_snapshot,
     write_stage,
 )
-from alertwell.plans.lake import Lake
+from alertwell.plans.common import night_of
+from alertwell.plans.lake import Lake, quoted
 from alertwell.session import state_root
 from alertwell.sources.log import in_ranges, is_valid, peek, subscribed, valid_messages
 
@@ -438,6 +441,82 @@ def clean_run(spark: SparkSession, lake: Lake, project: str, run_id: str) -> int
     return drop_staged(spark, stage, [(r, b) for r, b in staged_partitions(spark, stage) if r == run_id])
 
 
+def replace_rows(spark: SparkSession, lake: Lake, project: str, rows: DataFrame) -> None:
+    """Makes ``rows``, written in full beforehand, the table's contents by one change.
+
+    That is a new location in the catalog for Parquet, and one commit for other
+    formats. The old files stay for readers that still use them.
+    """
+    table = lake.table(project)
+    if lake.provider == "parquet":
+        folder = f"{lake.root}/rewrites/{project}-{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
+        spark.catalog.refreshTable(table)
+    else:
+        rows.writeTo(table).using(lake.provider).replace()
+
+
+def dropped_fields(messages: DataFrame, table_columns: list[str]) -> T.StructType:
+    """Top-level fields that valid packets carry and the table lacks, by exact name.
+
+    Fails if two writer schemas give such a field different types.
+    """
+    schemas = header_schemas(valid_messages(messages).select("value")).select(SCHEMA_TEXT).distinct()
+    found: dict[str, T.StructField] = {}
+    for text, in schemas.where(F.col(SCHEMA_TEXT).isNotNull()).orderBy(SCHEMA_TEXT).collect():  # one row per writer schema
+        for field in payload_struct(text).fields:
+            if field.name in table_columns:
+                continue
+            if found.setdefault(field.name, field).dataType != field.dataType:
+                raise ValueError(f"packets disagree on the type of new field {field.name!r}")
+    return nullable(T.StructType(list(found.values())))
+
+
+def backfill_fields(spark: SparkSession, lake: Lake, project: str, messages: DataFrame, topics: list[str]) -> list[str]:
+    """Adds the fields that packets carry and the table lacks, filled from the retained log.
+
+    Stored rows take the new values from the message at their coordinate, NULL
+    where the log no longer has it. The files with the new columns are in place
+    before the table names those columns, so readers see them filled or not at
+    all, and a stopped job can be repeated. The schema snapshot follows, so that
+    later ingests fill the fields too. No ingest may run meanwhile. Returns the
+    names added.
+    """
+    table, stage = lake.table(project), lake.stage(project)
+    stored = spark.table(table)
+    log = subscribed(messages, topics)
+    fields = dropped_fields(log, stored.columns)
+    if fields.fields:
+        columns = ", ".join(f"{quoted(f.name)} {ddl_type(f.dataType)}" for f in fields.fields)
+        values = decode_packets(valid_messages(log).select(*COORDINATE, "value"), fields).dropDuplicates(COORDINATE)
+        rows = stored.join(values, COORDINATE, "left").select(*stored.columns, *fields.names)
+        if spark.catalog.tableExists(stage) and not set(fields.names) <= set(spark.table(stage).columns):
+            spark.sql(f"ALTER TABLE {stage} ADD COLUMNS ({columns})")
+        replace_rows(spark, lake, project, rows)
+        if lake.provider == "parquet":
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
+    path = lake.snapshot_path(project)
+    if not snapshot_exists(spark, path) or read_snapshot(spark, path) != spark.table(table).schema:
+        write_snapshot(spark, table, path)
+    return fields.names
+
+
+def partition_by_night(spark: SparkSession, lake: Lake, project: str, jd: Column) -> str:
+    """Rewrites a table into one partition per UTC night of ``jd``; returns the name to read it by.
+
+    Each night's small files become few, and a crowded night keeps several of
+    bounded size. Readers use a view, which moves to the new files in one step
+    once they are complete. Rows without a finite ``jd`` have no night.
+    """
+    rows = spark.table(lake.table(project)).withColumn("night", night_of(jd))
+    target = lake.table(f"{project}_nights_{uuid.uuid4().hex[:12]}")
+    rows.hint("rebalance", "night").write.format(lake.provider).partitionBy("night").saveAsTable(target)
+    view = lake.table(f"{project}_by_night")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {target}")
+    return view
+
+
 def dedup_rewrite(spark: SparkSession, lake: Lake, project: str) -> int:
     """Rewrites a table so each coordinate appears once; fails, unchanged, if copies differ.
 
@@ -465,13 +544,7 @@ def dedup_rewrite(spark: SparkSession, lake: Lake, project: str) -> int:
         single = rows.join(d, coordinate_match(rows, d), "left_anti")
         repeated = rows.join(d, coordinate_match(rows, d), "left_semi").dropDuplicates(COORDINATE)
         fresh = single.unionByName(repeated)
-        if lake.provider == "parquet":
-            folder = f"{lake.root}/rewrites/{project}-{uuid.uuid4().hex}"
-            fresh.write.parquet(folder)
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
-            spark.catalog.refreshTable(table)
-        else:
-            fresh.writeTo(table).overwrite(F.lit(True))
+        replace_rows(spark, lake, project, fresh)
         if snapshot_exists(spark, lake.snapshot_path(project)) is False:
             write_snapshot(spark, table, lake.snapshot_path(project))
         return int(removed)

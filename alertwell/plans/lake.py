@@ -35,6 +35,13 @@ class Lake:
         ns, root = new_namespace(spark, label)
         return cls(ns, root, provider)
 
+    @classmethod
+    def named(cls, spark: SparkSession, catalog: str, namespace: str, provider: str = "parquet") -> "Lake":
+        """Tables addressed as ``catalog.namespace.project``; the namespace is created if absent."""
+        stage, root = new_namespace(spark, f"{namespace}_staging")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(catalog)}.{quoted(namespace)}")
+        return cls(f"{catalog}.{namespace}", root, provider, f"spark_catalog.{stage}")
+
     def table(self, project: str) -> str:
         return f"{quoted(self.namespace)}.`{project}`"
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alertwell.functions.avro import parse_header, payload_struct
-from alertwell.operators.decode import ALL_RECORDS, RECORDS, SCHEMA_MD5, SCHEMA_TEXT, classify_packets, decode_packets, header_schemas
+from alertwell.operators.decode import ALL_RECORDS, RECORDS, SCHEMA_MD5, SCHEMA_TEXT, decode_packets, header_schemas, unreadable_packets
 from alertwell.operators.envelope import envelope_columns
 from alertwell.plans.common import PROJECTS, log_of, project_topic_map, struct_of, topics_of, valid_of
 from alertwell.session import ship_package
@@ -35,14 +35,12 @@ def top_level_names(schema_text) -> "F.Column":
 
 def quarantine_candidates(messages: DataFrame) -> DataFrame:
     """Error-free, non-empty messages whose value is not a readable packet, with the reason."""
-    checked = classify_packets(messages.where(is_valid()).select("topic", "partition", "offset", "value",
-                                                                 F.col("value").alias("raw")))
-    return checked.where(F.col("reason").isNotNull())
+    return unreadable_packets(messages.where(is_valid()).select("topic", "partition", "offset", "value"))
 
 
 def bad_packet_listing(quarantined: DataFrame) -> DataFrame:
     return quarantined.select(
-        "topic", "partition", "offset", F.octet_length("raw").cast("int").alias("value_bytes"), "reason"
+        "topic", "partition", "offset", F.octet_length("value").cast("int").alias("value_bytes"), "reason"
     )
 
 
@@ -78,9 +76,10 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.min(timed).alias("first_seen"),
         F.max(timed).alias("last_seen"),
-        # Every row of one md5 has the same text; any one of them will do.
-        F.first(SCHEMA_TEXT).alias("text"),
+        F.max(SCHEMA_TEXT).alias("text"),
     )
+    # A schema's text may have come with a message of another topic.
+    per = per.withColumn("text", F.max("text").over(Window.partitionBy(SCHEMA_MD5)))
     # One pinned row per project: a broadcast of configuration size.
     return per.join(F.broadcast(pinned_schemas(spark, data_dir)), "project").select(
         "topic",
@@ -115,7 +114,7 @@ def _schema_columns(batches):
 def packet_schema_columns(spark: SparkSession, data_dir: str, project: str = "ztf") -> DataFrame:
     """Each distinct writer schema of a project's valid packets, as table column types."""
     heads = header_schemas(valid_of(spark, data_dir, project).select("value"))
-    distinct = heads.select(SCHEMA_MD5, SCHEMA_TEXT).dropDuplicates([SCHEMA_MD5])
+    distinct = heads.where(F.col(SCHEMA_TEXT).isNotNull()).select(SCHEMA_MD5, SCHEMA_TEXT).dropDuplicates([SCHEMA_MD5])
     out = T.StructType(
         [
             T.StructField("schema_md5", T.StringType()),
@@ -158,10 +157,8 @@ def conform_drifted(spark: SparkSession, messages: DataFrame, payload: T.StructT
     Fields match by exact name at every depth; missing ones are NULL, extras
     are dropped, safe widening passes and any other change fails the job.
     """
-    rows = decode_packets(
-        messages.where(is_valid()).select(*envelope_columns(), "value"), payload, schema_md5=True
-    )
-    return rows.where(F.col(SCHEMA_MD5) != F.lit(pinned_md5)).drop(SCHEMA_MD5)
+    packets = messages.where(is_valid()).select(*envelope_columns(), "value")
+    return decode_packets(packets, payload, unless_schema_md5=pinned_md5)
 
 
 def conform_drifted_packets(spark: SparkSession, data_dir: str, project: str = "ztf") -> DataFrame:

@@ -46,7 +46,7 @@ def new_namespace(spark: SparkSession, label: str) -> tuple[str, str]:
     """A fresh catalog namespace whose managed tables live in a new workspace."""
     path = new_workspace(spark, label)
     name = re.sub(r"[^a-z0-9_]", "_", f"{label}_{uuid.uuid4().hex[:10]}".lower())
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{path}/warehouse'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.`{name}` LOCATION '{path}/warehouse'")
     return name, path
 
 
