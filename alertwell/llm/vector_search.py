@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from alertwell.llm.tables import prepare_workers
 
 SCALE = 64
-CELL = 8  # whole steps of a component that share a cell
+CELL = 2  # whole steps of a component that share a cell; wide cells give bounds too loose to skip vectors
 GROUP_QUERIES, GROUP_VECTORS = 8192, 16384
 BLOCK_QUERIES = 512  # compared with a block of vectors at once
 
