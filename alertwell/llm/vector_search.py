@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertwell.llm.tables import prepare_workers
+from alertwell.llm.words import mix
 
 SCALE = 64
 CELL = 2  # whole steps of a component that share a cell; wide cells give bounds too loose to skip vectors
@@ -65,6 +66,15 @@ def best_of_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.
     return best_at, best
 
 
+def group_of(ids: np.ndarray, groups: int) -> int:
+    """The group of a block of rows, from its first id.
+
+    Ids are mixed first: those that start the blocks of a file are often
+    multiples of the block length, whose remainders leave groups unused.
+    """
+    return int(mix(ids[:1].astype(np.uint64), 0)[0] % np.uint64(groups))
+
+
 def _packed(df: DataFrame, group: str, groups: int) -> DataFrame:
     """Rows of ``id`` and ``vector`` (whole numbers), packed into blocks that name their group."""
 
@@ -79,7 +89,7 @@ def _packed(df: DataFrame, group: str, groups: int) -> DataFrame:
                 vectors = flat[starts[:, None] + np.arange(width)]
                 small = np.int8 if not vectors.size or (vectors.min() >= -128 and vectors.max() <= 127) else np.int64
                 names = {
-                    group: [int(ids[rows[0]] * 2654435761 % groups)], "width": [int(width)], "bytes": [np.dtype(small).itemsize],
+                    group: [group_of(ids[rows], groups)], "width": [int(width)], "bytes": [np.dtype(small).itemsize],
                     "ids": [ids[rows].tobytes()], "vectors": [vectors.astype(small).tobytes()],
                 }
                 yield pa.RecordBatch.from_pydict(names, schema)

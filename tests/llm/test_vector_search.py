@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertwell.llm import vector_search
-from alertwell.llm.vector_search import best_of_block, top_k
+from alertwell.llm.vector_search import best_of_block, group_of, top_k
 
 
 def brute_force(rows, k):
@@ -46,6 +46,14 @@ def test_bounds_never_hide_a_better_vector():
     assert np.array_equal(at, order) and np.array_equal(scores, np.take_along_axis(exact, order, axis=1))
 
 
+@pytest.mark.parametrize("step", [1000, 20_000])
+@pytest.mark.parametrize("groups", [4, 8, 25, 40, 200])
+def test_blocks_of_ids_in_file_order_spread_over_all_groups(groups, step):
+    blocks = [group_of(np.arange(start, start + 1000), groups) for start in range(0, 16 * groups * step, step)]
+    sizes = np.bincount(blocks, minlength=groups)
+    assert len(sizes) == groups and sizes.min() > 0 and sizes.max() <= 3 * 16
+
+
 def test_no_vectors(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_k(df, F.lit(True)).collect() == []
