@@ -35,8 +35,11 @@ def slots_of(kinds: list[np.ndarray]) -> np.ndarray:
     return np.append((slots % np.uint64(SLOTS - 1) + np.uint64(1)).astype(np.uint32), ALWAYS)
 
 
-def fit(examples: Iterable[tuple[np.ndarray, float]]) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and weights of an FTRL-proximal fit; ``examples`` are distinct slots with a label from 0 to 1."""
+def fit(examples: Iterable[tuple[np.ndarray, float]], start: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Slots and weights of an FTRL-proximal fit; ``examples`` are distinct slots with a label from 0 to 1.
+
+    The weights come on top of ``start``, the log-odds of every text before any evidence.
+    """
     examples = list(examples)
     texts = np.zeros(SLOTS, dtype=np.int32)
     for slots, _ in examples:
@@ -51,7 +54,7 @@ def fit(examples: Iterable[tuple[np.ndarray, float]]) -> tuple[np.ndarray, np.nd
     for _ in range(EPOCHS):
         for slots, label in examples:
             w = weights(slots)
-            gap = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+            gap = 1 / (1 + np.exp(-np.clip(start + w.sum(), -35, 35))) - label
             root = np.sqrt(n[slots])
             n[slots] += gap * gap
             z[slots] += gap - (np.sqrt(n[slots]) - root) / ALPHA * w
@@ -60,19 +63,23 @@ def fit(examples: Iterable[tuple[np.ndarray, float]]) -> tuple[np.ndarray, np.nd
     return used, every[used]
 
 
-def learn(examples: DataFrame) -> dict[int, float]:
+def learn(examples: DataFrame, start: float = 0.0) -> dict[int, float]:
     """Weights by slot from rows of ``id``, ``label`` and ``slots`` (distinct slots as 32-bit binary).
 
     One task takes the rows in a fixed order, so their number must be bounded.
+    ``start``, the log-odds of a text without evidence, is part of the weight
+    that every text has; it stands alone if there is nothing to learn from.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        used, weights = fit((np.frombuffer(row["slots"], np.uint32), row["label"]) for row in rows)
+        used, weights = fit(((np.frombuffer(row["slots"], np.uint32), row["label"]) for row in rows), start)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(weights, pa.float64())], names=["slot", "weight"])
 
     ordered = examples.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id")
-    return {row.slot: row.weight for row in ordered.mapInArrow(run, "slot long, weight double").collect()}
+    model = {row.slot: row.weight for row in ordered.mapInArrow(run, "slot long, weight double").collect()}
+    always = int(ALWAYS[0])
+    return model | {always: model.get(always, 0.0) + start}
 
 
 def with_scores(df: DataFrame, model: dict[int, float], features: Features, text_col: str, score_col: str) -> DataFrame:

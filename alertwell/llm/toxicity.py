@@ -21,6 +21,7 @@ from alertwell.llm.tables import prepare_workers
 from alertwell.llm.words import WordCodes, remember
 
 TRAINING_TEXTS = 12_000
+UNKNOWN = -2.0  # log-odds of a text that no label tells anything about: toxic in about one of eight cases
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -48,7 +49,8 @@ def train_toxicity(
 
     They are chosen by a hash of their id. Labels other than 0 and 1, and ids
     that no document has, are left out; of rows that share an id one counts.
-    Without any example the weights are empty and every text scores 0.5.
+    Without enough examples every text scores as ``UNKNOWN`` says, so none is
+    taken for toxic.
     """
     prepare_workers(docs.sparkSession)
     key = F.col(f"`{id_col}`")
@@ -66,7 +68,7 @@ def train_toxicity(
 
     id_type = docs.schema[id_col].dataType.simpleString()
     examples = texts.join(F.broadcast(chosen), "id").select("id", "label", "text")  # at most training_texts short rows
-    return learn(examples.mapInArrow(slots, f"id {id_type}, label int, slots binary").dropDuplicates(["id"]))
+    return learn(examples.mapInArrow(slots, f"id {id_type}, label int, slots binary").dropDuplicates(["id"]), UNKNOWN)
 
 
 def score_toxicity(df: DataFrame, model: dict[int, float], text_col: str = "text", score_col: str = "score") -> DataFrame:

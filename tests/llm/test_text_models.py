@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from alertwell.llm.quality import bad_likelihoods, score_quality, train_quality
 from alertwell.llm.queries import document_quality, document_toxicity
 from alertwell.llm.toxicity import score_toxicity, train_toxicity
+from corpus_pipeline import drop_toxic
 
 
 def test_toxicity_on_held_out_documents(spark, data_root):
@@ -50,3 +51,10 @@ def test_odd_rows(spark, train, score):
     out = score(df, train(df, labels), score_col="SOURCE_TEXT").collect()
     assert len(out) == len(rows) and all(0 <= r["SOURCE_TEXT"] <= 1 for r in out)
     assert score(df.limit(0), train(df.limit(0), labels)).collect() == []
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(i, i % 2) for i in range(100, 120)], [(i, 1) for i in range(4)]])
+def test_documents_stay_without_enough_labels(spark, scratch, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([(i, f"a plain text, number {i}") for i in range(20)] + [(20, None)], "doc_id long, text string")
+    assert drop_toxic(spark, docs, scratch).count() == 21
