@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertwell.llm.tables import free_name
 from alertwell.session import new_workspace, state_root
 
 PHRASE_WORDS = 10
@@ -178,10 +179,8 @@ def contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **columns: str) -> DataFrame:
-    """The documents without any benchmark phrase, all columns unchanged.
-
-    Rows that share an id with a contaminated one go too; rows without an id
-    stay, since nothing names them.
-    """
-    found = contamination(docs, benchmark, id_col=id_col, text_col=text_col, **columns)
-    return docs.join(found.where("n_hit > 0").select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+    """The documents without any benchmark phrase, all columns unchanged; each row is judged by its own text."""
+    key = free_name(docs.columns, "row_key")
+    keyed = docs.withColumn(key, F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(f"`{text_col}`").alias("text_hash")))
+    found = contamination(keyed, benchmark, id_col=key, text_col=text_col, **columns)
+    return keyed.join(found.where("n_hit > 0").select(key).distinct(), key, "left_anti").select(docs.columns)

@@ -172,13 +172,14 @@ def keep_one_per_group(
 ) -> DataFrame:
     """The row with the smallest id of every near-duplicate group, all columns unchanged.
 
-    Of rows that repeat that id one stays. Rows without an id stay, since
-    nothing names them.
+    Rows are told apart by id and text, so different texts may share an id.
+    Rows without an id come after all others; of exact copies one stays.
     """
-    groups = near_duplicate_groups(df, id_col=id_col, text_col=text_col, shingle_words=shingle_words, max_bits=max_bits)
-    name = free_name(df.columns, "copies")
-    key = F.col(f"`{id_col}`")
-    chosen = groups.where(key == F.col("component_id")).groupBy(key).agg(F.count(F.lit(1)).alias(name)).checkpoint()
-    once = df.join(chosen.where(F.col(name) == 1), id_col, "left_semi")
-    repeated = df.join(chosen.where(F.col(name) > 1), id_col, "left_semi").dropDuplicates([id_col])
-    return once.unionByName(repeated).unionByName(df.where(key.isNull()))
+    key, copies = free_name(df.columns, "row_key"), free_name(df.columns, "copies")
+    of_id = F.col(f"`{id_col}`")
+    keyed = df.withColumn(key, F.struct(of_id.isNull().alias("unnamed"), of_id.alias("id"), F.xxhash64(f"`{text_col}`").alias("text_hash")))
+    groups = near_duplicate_groups(keyed, id_col=key, text_col=text_col, shingle_words=shingle_words, max_bits=max_bits)
+    chosen = groups.where(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count(F.lit(1)).alias(copies)).checkpoint()
+    once = keyed.join(chosen.where(F.col(copies) == 1), key, "left_semi")
+    repeated = keyed.join(chosen.where(F.col(copies) > 1), key, "left_semi").dropDuplicates([key])
+    return once.unionByName(repeated).select(df.columns)

@@ -61,6 +61,14 @@ def test_empty_tables(spark):
     assert d.contamination(docs_df, items_df.limit(0)).where("n_hit > 0 OR size(items) > 0").count() == 0
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, passage), (1, "clean"), (None, f"so {passage}"), (None, "clean too"), (2, None), (None, None)]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, passage)], "item_id int, text string")
+    kept = d.drop_contaminated(docs, items)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "clean"), (None, "clean too"), (2, None), (None, None)], key=str)
+
+
 def test_rare_words_near_their_place(spark):
     items = spark.createDataFrame([(1, "alpha the beta")], "item_id int, text string")
     rows = [(1, "alpha the beta the"), (2, "alpha the the beta"), (3, "beta the the the the the alpha"), (4, "alpha the")]

@@ -69,3 +69,10 @@ def test_groups_and_survivors(spark):
     again = keep_one_per_group(df.unionByName(df))
     assert sorted((r.doc_id for r in again.where("doc_id IS NOT NULL").collect())) == [1, 3, 7]
     assert near_duplicate_groups(df.limit(0)).collect() == [] and keep_one_per_group(df.limit(0)).collect() == []
+
+
+def test_rows_with_null_or_repeated_ids_are_deduplicated(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    rows = [(1, one), (1, two), (2, one), (3, two), (None, two), (None, three), (None, three), (1, one)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, two), (None, three)], key=str)
