@@ -30,12 +30,13 @@ ROUNDS = 100  # of expectation-maximisation; it settles well before
 # Properties of single words, one bit each; the last two checks compare neighbouring words.
 WORD_CHECKS = (
     re.compile(r"[^\w\s.]{2}"),  # symbols side by side
-    re.compile(r"[^\w\s.,;:?!'\")\]]$"),  # ends in a symbol that is no punctuation
-    re.compile(r"^[^\W\d_a-zß-öø-ÿ]{2,}[^\w]*$"),  # capitals only
+    re.compile(r"[^\w\s.,;:?!'\")\]。，、；：？！،؛؟]$"),  # ends in a symbol that is no punctuation
+    re.compile(r"^[^\W\d_]{2,}[^\w]*$"),  # letters only, which count if they are capitals
     re.compile(r"!!$"),  # shouted
     re.compile(r"^[^\w]+$"),  # no letter or digit
     re.compile(r"^[|/\\_=~*#+-]+$"),  # drawn lines and table bars
 )
+CAPITALS = 2  # the place of the check that also asks for capitals; many scripts have none
 CHECKS = len(WORD_CHECKS) + 2
 LOWER, UPPER, DIGITS = re.compile(r"[a-zß-öø-ÿ]+"), re.compile(r"[A-ZÀ-ÖØ-Þ]+"), re.compile(r"\d+")
 REPEATS = re.compile(r"(.)\1+")
@@ -44,7 +45,7 @@ REPEATS = re.compile(r"(.)\1+")
 def _code(word: str) -> int:
     """Identity, shape and check bits of a word: 32, 24 and 8 bits."""
     shape = REPEATS.sub(r"\1", DIGITS.sub("0", UPPER.sub("A", LOWER.sub("a", word))))
-    bits = sum(1 << i for i, check in enumerate(WORD_CHECKS) if check.search(word))
+    bits = sum(1 << i for i, check in enumerate(WORD_CHECKS) if check.search(word) and (i != CAPITALS or word.isupper()))
     return crc32(word.encode()) << 32 | (crc32(shape.encode()) & 0xFFFFFF) << 8 | bits
 
 

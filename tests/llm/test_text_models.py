@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from alertwell.llm.quality import bad_likelihoods, score_quality, train_quality
+from alertwell.llm.quality import bad_likelihoods, codes_of, score_quality, train_quality, votes
 from alertwell.llm.queries import document_quality, document_toxicity
 from alertwell.llm.toxicity import score_toxicity, train_toxicity
 from corpus_pipeline import drop_toxic
@@ -34,6 +34,20 @@ def test_quality_agrees_with_labels_it_never_saw(spark, data_root):
     assert row.kept > 0.995 and row.missed < 0.05
 
 
+@pytest.mark.parametrize("text", [
+    "Сегодня хорошая погода, и мы идём гулять в парк.",
+    "Σήμερα ο καιρός είναι καλός και πάμε μια βόλτα στο πάρκο.",
+    "الطقس جميل اليوم، وسنذهب إلى الحديقة.",
+    "今天天气很好。 我们去公园散步， 然后回家。",
+])
+def test_no_check_finds_clean_text_in_other_scripts_bad(text):
+    assert votes(codes_of(text)) == 0
+
+
+def test_capitals_are_found_in_every_script_that_has_them():
+    assert votes(codes_of("КУПИТЕ СЕЙЧАС очень дёшево")) == votes(codes_of("BUY NOW very cheap")) == 0b100
+
+
 def test_likelihoods_follow_agreeing_votes():
     found = bad_likelihoods({0: 9000, 0b11: 400, 0b1: 20, 0b1100: 300})
     assert found[0] < 0.1 and found[0b11] > 0.9 and found[0b1100] > 0.9
