@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from alertwell.llm.backtracking_bpe import decode_ids, encode_texts
 from alertwell.llm.decontaminate import contamination
 from alertwell.llm.main_text import extract_main_text
+from alertwell.llm.merkle_manifest import verify_rows, write_manifest
 from alertwell.llm.quality import score_quality, train_quality
+from alertwell.llm.repeated_passages import drop_repeated_passages
 from alertwell.llm.simhash import near_duplicate_groups
 from alertwell.llm.tables import read_table
 from alertwell.llm.token_counts import count_tokens
@@ -103,3 +105,18 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page and its length in characters."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its passages of 35 words that stand elsewhere too: words removed, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs, length=35).select("doc_id", "n_words", "n_removed", _sha256(F.col("kept_text")).alias("kept_sha256"))
+
+
+def verified_documents(recorded: DataFrame, received: DataFrame) -> DataFrame:
+    """Received documents checked against the manifest of the recorded ones, with a digest of each proof's siblings."""
+    manifest = write_manifest(recorded, id_col="doc_id", group_col="source", value_cols=["lang", "n_chars", "text"])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return verify_rows(received, manifest).select(
+        "doc_id", "leaf", "subroot", "root", _sha256(siblings).alias("proof_sha256"), "folded_root", "verified"
+    )
