@@ -24,8 +24,10 @@ ENVELOPE_NAMES = [f.name for f in ENVELOPE.fields]
 # Coordinate of a message in the log: unique per message.
 COORDINATE = ["topic", "partition", "offset"]
 
-# Partition columns of a staging table: the run and the batch within it.
-STAGE_PARTITIONS = ["ingest_run", "ingest_batch"]
+# Partition columns of a staging table: the run and the part that a retry replaces as a whole.
+STAGE_PARTITIONS = ["ingest_run", "ingest_part"]
+# All columns that staging adds: a part consists of batches of bounded size.
+STAGE_COLUMNS = [*STAGE_PARTITIONS, "ingest_batch"]
 
 # Columns of a message source, as Spark's Kafka source names them, plus the
 # transport error text that a log export may carry.

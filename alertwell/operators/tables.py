@@ -2,9 +2,10 @@
 
 A survey table is append-only: the five envelope columns, then the payload
 fields of the pinned schema, all nullable. Its staging table has the same
-columns plus ``ingest_run`` and ``ingest_batch`` partition columns, so a batch
-rewritten on retry replaces only itself and cleaning one run drops exactly
-that run's partitions. The table provider is a parameter (``parquet`` here;
+columns plus ``ingest_batch`` and the partition columns ``ingest_run`` and
+``ingest_part``: what one write stages is one part, however many batches it
+holds, so a write repeated on retry replaces only itself and cleaning one run
+drops exactly that run's partitions. The table provider is a parameter (``parquet`` here;
 a lakehouse format such as Iceberg in production).
 """
 
@@ -73,21 +74,25 @@ def create_table(spark: SparkSession, table: str, payload: T.StructType, provide
     return True
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def create_stage(spark: SparkSession, stage: str, table: str, provider: str = "parquet") -> None:
-    """Creates the staging table of ``table`` (same columns + run, batch) if absent."""
+    """Creates the staging table of ``table`` (same columns + batch, run, part) if absent."""
     if spark.catalog.tableExists(stage):
         return
-    schema = spark.table(table).schema
-    cols = ", ".join(f"{_quote(f.name)} {ddl_type(f.dataType)}" for f in schema.fields)
+    derived = partition_columns(spark, table)
+    cols = ", ".join(f"{_quote(f.name)} {ddl_type(f.dataType)}" for f in spark.table(table).schema.fields if f.name not in derived)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {stage} ({cols}, ingest_run STRING, ingest_batch BIGINT) "
-        f"USING {provider} PARTITIONED BY (ingest_run, ingest_batch)"
+        f"CREATE TABLE IF NOT EXISTS {stage} ({cols}, ingest_batch BIGINT, ingest_run STRING, ingest_part BIGINT) "
+        f"USING {provider} PARTITIONED BY (ingest_run, ingest_part)"
     )
 
 
 def write_snapshot(spark: SparkSession, table: str, path: str) -> None:
-    """Writes a zero-row Parquet dataset whose footer pins the table's schema."""
-    spark.table(table).where(F.lit(False)).write.mode("overwrite").parquet(path)
+    """Writes a zero-row Parquet dataset whose footer pins the table's schema, without columns derived for partitions."""
+    spark.table(table).drop(*partition_columns(spark, table)).where(F.lit(False)).write.mode("overwrite").parquet(path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> T.StructType:
@@ -131,42 +136,37 @@ def append(spark: SparkSession, table: str, rows: DataFrame) -> int:
     return int(written.get["rows"])
 
 
-def write_stage(spark: SparkSession, stage: str, run_id: str, rows: DataFrame) -> None:
-    """Stages rows under ``run_id``; each ``ingest_batch`` present replaces itself.
-
-    ``rows`` carries an ``ingest_batch`` column. Only the (run, batch)
-    partitions present in ``rows`` are overwritten, so retrying a batch never
-    duplicates it and never touches other batches or runs.
-    """
-    view = _temp_view(rows.drop("ingest_run"))
+def write_stage(spark: SparkSession, stage: str, run_id: str, rows: DataFrame, part: int = 0) -> None:
+    """Stages rows, which carry an ``ingest_batch``, as one part of ``run_id``; a part staged again replaces itself."""
+    view = _temp_view(rows)
     cols = ", ".join(_quote(c) for c in spark.table(stage).columns if c not in STAGE_PARTITIONS)
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         spark.sql(
-            f"INSERT OVERWRITE {stage} PARTITION (ingest_run = {sql_string(run_id)}, ingest_batch) "
-            f"SELECT {cols}, ingest_batch FROM {view}"
+            f"INSERT OVERWRITE {stage} PARTITION (ingest_run = {sql_string(run_id)}, ingest_part = {part}) "
+            f"SELECT {cols} FROM {view}"
         )
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
         spark.catalog.dropTempView(view)
 
 
-def staged_partitions(spark: SparkSession, stage: str) -> list[tuple[str, int]]:
-    """(run, batch) of every staged partition, from the catalog; no data is read."""
+def staged_parts(spark: SparkSession, stage: str, run_id: str | None = None) -> list[tuple[str, int]]:
+    """(run, part) of everything staged, or of one run, from the catalog; no data is read.
+
+    There is one part for each write, not for each batch, so the list stays
+    short however many messages are staged.
+    """
+    of_run = f" PARTITION (ingest_run = {sql_string(run_id)})" if run_id is not None else ""
     out = []
-    for row in spark.sql(f"SHOW PARTITIONS {stage}").collect():
+    for row in spark.sql(f"SHOW PARTITIONS {stage}{of_run}").collect():
         spec = dict(part.split("=", 1) for part in row[0].split("/"))
-        out.append((unquote(spec["ingest_run"]), int(unquote(spec["ingest_batch"]))))
+        out.append((unquote(spec["ingest_run"]), int(unquote(spec["ingest_part"]))))
     return out
 
 
-def drop_staged(spark: SparkSession, stage: str, partitions: list[tuple[str, int]]) -> int:
-    """Removes the staged rows and files of exactly the given (run, batch) partitions; returns their number."""
-    specs = [f"PARTITION (ingest_run = {sql_string(r)}, ingest_batch = {b})" for r, b in partitions]
-    # One statement per bounded group of partitions keeps each command small.
-    for i in range(0, len(specs), 500):
-        spark.sql(f"ALTER TABLE {stage} DROP IF EXISTS " + ", ".join(specs[i : i + 500]))
+def drop_staged(spark: SparkSession, stage: str, parts: list[tuple[str, int]]) -> int:
+    """Removes the staged rows and files of exactly the given (run, part) partitions; returns their number."""
+    specs = [f"PARTITION (ingest_run = {sql_string(r)}, ingest_part = {p})" for r, p in parts]
     if specs:
+        spark.sql(f"ALTER TABLE {stage} DROP IF EXISTS " + ", ".join(specs))
         spark.catalog.refreshTable(stage)
     return len(specs)

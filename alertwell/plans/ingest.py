@@ -14,13 +14,16 @@ from __future__ import annotations
 
 import time
 import uuid
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alertwell.config import COORDINATE, DEFAULT_BATCH, ENVELOPE_NAMES, STAGE_PARTITIONS, group_id
+from alertwell.config import COORDINATE, DEFAULT_BATCH, ENVELOPE_NAMES, STAGE_COLUMNS, STAGE_PARTITIONS, group_id
 from alertwell.functions.avro import parse_header, payload_struct
+from alertwell.operators.coverage import Range, cover, covered_parts, measure_coverage, offset_ranges, rows_in_ranges
 from alertwell.operators.decode import SCHEMA_TEXT, decode_packets, header_schemas
 from alertwell.operators.envelope import envelope_columns
 from alertwell.operators.tables import (
@@ -33,17 +36,20 @@ from alertwell.operators.tables import (
     read_snapshot,
     snapshot_exists,
     sql_string,
-    staged_partitions,
+    staged_parts,
     write_snapshot,
     write_stage,
 )
 from alertwell.plans.common import night_of
 from alertwell.plans.lake import Lake, quoted
 from alertwell.session import state_root
-from alertwell.sources.log import in_ranges, is_valid, peek, subscribed, valid_messages
+from alertwell.sources.log import any_valid, in_ranges, is_valid, peek, read_kafka, subscribed, valid_messages
 
+STAGED_AT_ONCE = 100  # micro-batches that a stream stages before it publishes them
 SENT_COORDINATES = 1_000_000  # coordinates up to this number are sent to every executor
 
+NIGHT_OF = "alertwell.night_of"  # table property with the expression that gives an alert's Julian date
+
 COMMITS_SCHEMA = T.StructType(
     [
         T.StructField("group_id", T.StringType(), True),
@@ -60,13 +66,15 @@ COMMITS_SCHEMA = T.StructType(
 # Setup
 
 
-def save_sample(spark: SparkSession, lake: Lake, project: str, messages: DataFrame, topics: list[str]) -> dict:
+def save_sample(
+    spark: SparkSession, lake: Lake, project: str, messages: DataFrame, topics: list[str], choose: Callable = peek
+) -> dict:
     """Stores one valid message of the project's topics as its schema sample.
 
     The value bytes are written unchanged by an executor, replacing any
     earlier sample; nothing is committed, so ingestion still reads the message.
     """
-    sample = peek(spark, subscribed(messages, topics)).select(*COORDINATE, "value")
+    sample = choose(spark, subscribed(messages, topics)).select(*COORDINATE, "value")
     sample.write.mode("overwrite").parquet(lake.sample_path(project))
     row = spark.read.parquet(lake.sample_path(project)).first()
     if row is None:
@@ -80,13 +88,16 @@ def sample_payload(spark: SparkSession, lake: Lake, project: str) -> T.StructTyp
     return payload_struct(parse_header(row["value"]).schema_text)
 
 
-def setup(spark: SparkSession, lake: Lake, project: str, messages: DataFrame, topics: list[str]) -> dict:
+def setup(
+    spark: SparkSession, lake: Lake, project: str, messages: DataFrame, topics: list[str], choose: Callable = peek
+) -> dict:
     """Sample, store, infer, create the table if absent, snapshot its schema.
 
     A repeated setup replaces the sample but keeps an existing table and
-    snapshot; a table whose snapshot is missing gets it back.
+    snapshot; a table whose snapshot is missing gets it back. ``choose`` takes
+    the sample: ``peek`` from an export, ``any_valid`` from a broker.
     """
-    sample = save_sample(spark, lake, project, messages, topics)
+    sample = save_sample(spark, lake, project, messages, topics, choose)
     created = False
     if not spark.catalog.tableExists(lake.table(project)):
         payload = sample_payload(spark, lake, project)
@@ -138,46 +149,51 @@ def batch_key(run_key: Column, batch_size: int) -> Column:
 
 
 def publish(spark: SparkSession, lake: Lake, project: str) -> dict:
-    """Appends staged rows not yet in the table, once each, then drops their runs.
+    """Appends staged rows not yet in the table, once each, then drops what was published from staging.
 
-    Copies of one coordinate (retried batches, several runs) are added once;
+    Copies of one coordinate (retried parts, several runs) are added once;
     coordinates already in the table are skipped, so repeating the publish
-    after a crash adds nothing. Runs are matched exactly when dropped.
+    after a crash adds nothing. The table is read only in offset ranges that an
+    earlier append covered, which new messages never meet.
     """
     table, stage = lake.table(project), lake.stage(project)
     spark.catalog.refreshTable(stage)
-    partitions = staged_partitions(spark, stage)
-    runs = sorted({r for r, _ in partitions})
-    if not runs:
-        return {"runs": [], "published": 0}
-    staged = spark.table(stage).where(F.col("ingest_run").isin(runs)).drop(*STAGE_PARTITIONS)
-    published = append(spark, table, fresh_rows(spark.table(table), staged))
-    spark.catalog.refreshTable(table)
-    drop_staged(spark, stage, partitions)  # not what was staged since: that is for the next publish
-    return {"runs": runs, "published": published}
+    parts = staged_parts(spark, stage)  # not what is staged from now on: that is for the next publish
+    staged = staged_rows(spark.table(stage), parts)
+    ranges = offset_ranges(staged, *STAGE_PARTITIONS) if parts else []
+    published = 0
+    if ranges:
+        held = rows_in_ranges(spark.table(table), begin_append(spark, lake, project, ranges))
+        published = append_alerts(spark, table, fresh_rows(held, staged.drop(*STAGE_COLUMNS)))
+    drop_staged(spark, stage, parts)
+    return {"runs": sorted({r for r, _ in parts}), "published": published}
+
+
+def staged_rows(stage: DataFrame, parts: list[tuple[str, int]]) -> DataFrame:
+    """Rows of exactly the given (run, part) partitions."""
+    chosen = F.lit(False)
+    for run in {r for r, _ in parts}:
+        chosen |= (F.col("ingest_run") == run) & F.col("ingest_part").isin([p for r, p in parts if r == run])
+    return stage.where(chosen)
+
+
+def begin_append(spark: SparkSession, lake: Lake, project: str, ranges: list[Range]) -> list[Range]:
+    """Notes the offsets about to be appended; returns those that the table may hold already."""
+    coverage, folder = lake.coverage(project), lake.coverage_path(project)
+    if not spark.catalog.tableExists(coverage):
+        measure_coverage(spark, coverage, lake.table(project), folder)
+    met = covered_parts(spark, coverage, ranges)
+    cover(spark, coverage, ranges, folder)
+    return met
 
 
 def held_in_range(table_rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Table coordinates that could equal a candidate's, read without scanning past the candidates' range.
+    """Table coordinates that could equal a candidate's: those in the candidates' range of each log partition."""
+    return rows_in_ranges(table_rows, offset_ranges(candidates))
 
-    Only the table's three coordinate columns are read, and only those inside
-    the candidates' offset range per log partition are kept (the range list has
-    one row per log partition and is broadcast), so a small candidate set
-    against a large table shuffles little. Coordinates with a NULL part are
-    kept too, for null-safe matching.
-    """
-    ranges = candidates.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    held = table_rows.select(*COORDINATE)
-    in_range = held.join(F.broadcast(ranges), ["topic", "partition"]).where(
-        F.col("offset").between(F.col("_lo"), F.col("_hi"))
-    )
-    return in_range.select(*COORDINATE).unionByName(
-        held.where(F.col("topic").isNull() | F.col("partition").isNull() | F.col("offset").isNull())
-    )
 
-
-def fresh_rows(table_rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per candidate coordinate that the table does not hold yet.
+def fresh_rows(held: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per candidate coordinate that is not among the ``held`` ones.
 
     NULL counts as a value in coordinates. Coordinates alone decide which
     candidates are repeated or already in the table; usually none are, and all
@@ -187,7 +203,7 @@ def fresh_rows(table_rows: DataFrame, candidates: DataFrame) -> DataFrame:
     state_root(candidates.sparkSession)
     asked = candidates.select(*COORDINATE)
     repeated = asked.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*COORDINATE, F.lit(False).alias("held"))
-    held = held_in_range(table_rows, asked).select(*COORDINATE, F.lit(True).alias("held"))
+    held = held.select(*COORDINATE, F.lit(True).alias("held"))
     seen = repeated.unionByName(_matching(held, asked.distinct(), "left_semi")).groupBy(*COORDINATE).agg(F.max("held").alias("held")).checkpoint()
     known = seen.count()
     if known == 0:
@@ -231,7 +247,14 @@ def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
     Positions, one per log partition, become literal offset bounds that reach
     the scan, so messages read before are not read again.
     """
-    known = [(r.topic, r.partition, r.position) for r in positions.collect()]
+    return after_positions(messages, known_positions(positions))
+
+
+def known_positions(positions: DataFrame) -> list[tuple[str, int, int]]:
+    return sorted((r.topic, r.partition, r.position) for r in positions.collect())
+
+
+def after_positions(messages: DataFrame, known: list[tuple[str, int, int]]) -> DataFrame:
     read = F.lit(False)
     for topic, partition, position in known:
         read |= (F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") < position)
@@ -265,16 +288,18 @@ def stage_unread(
     run_id: str,
     batch_size: int = DEFAULT_BATCH,
 ) -> DataFrame:
-    """Stages every unread valid message as conformed batches under ``run_id``.
+    """Stages every unread valid message as one part of ``run_id``, in conformed batches.
 
     Returns the end position read per topic and partition (one row each), the
     positions a later commit records. Nothing is published or committed, so a
-    run that stops here leaves its rows in staging; staging again with the
-    same run id rewrites the same batches instead of adding copies.
+    run that stops here leaves its rows in staging. The part is named by the
+    positions read from: a retry starts from the same ones and replaces it,
+    while a later run of the same id leaves it alone.
     """
     payload = pinned_payload(spark, lake, project)
     create_stage(spark, lake.stage(project), lake.table(project))
-    todo = unread(subscribed(messages, topics), read_positions(spark, lake, project))
+    known = known_positions(read_positions(spark, lake, project))
+    todo = after_positions(subscribed(messages, topics), known)
     # End positions are fixed before reading, so a log that grows meanwhile
     # is read up to the same point that is committed. One row per partition.
     end_rows = todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).collect()
@@ -282,7 +307,7 @@ def stage_unread(
     bounded = in_ranges(todo, [(r.topic, r.partition, None, r.end) for r in end_rows])
     rows = conformed_rows(bounded, payload)
     staged = rows.withColumn("ingest_batch", batch_key(F.lit(run_id), batch_size))
-    write_stage(spark, lake.stage(project), run_id, staged)
+    write_stage(spark, lake.stage(project), run_id, staged, zlib.crc32(repr(known).encode()))
     return ends
 
 
@@ -325,6 +350,20 @@ def ingest_run(
     return result
 
 
+def ingest_broker_run(
+    spark: SparkSession, lake: Lake, project: str, bootstrap_servers: str, partitions: dict[str, int], run_id: str, **options: str
+) -> dict:
+    """``ingest_run`` straight from Kafka topics (with their numbers of partitions), read from the committed positions on.
+
+    The table is set up first if it is absent.
+    """
+    topics = list(partitions)
+    if not spark.catalog.tableExists(lake.table(project)):
+        setup(spark, lake, project, read_kafka(spark, bootstrap_servers, partitions, **options), topics, any_valid)
+    starts = known_positions(read_positions(spark, lake, project))
+    return ingest_run(spark, lake, project, read_kafka(spark, bootstrap_servers, partitions, starts, **options), topics, run_id)
+
+
 def ingest_run_report(
     spark: SparkSession,
     lake: Lake,
@@ -376,9 +415,10 @@ def drain_stream(
 ):
     """Ingests a log stream on the project's checkpoint, then publishes.
 
-    Each micro-batch is decoded and staged under ``run_id`` with batch ids
-    derived from the micro-batch id, so a micro-batch replayed after a
-    failure overwrites its own staging. With the default trigger the query
+    Each micro-batch is decoded and staged as its own part of ``run_id``, so a
+    micro-batch replayed after a failure overwrites its own staging. What is
+    staged is published every ``STAGED_AT_ONCE`` micro-batches at the latest.
+    With the default trigger the query
     drains what is available and stops; the read position stays in the
     checkpoint, so the next drain reads only newer messages. With
     ``publish_each_batch`` each micro-batch is also published (for a
@@ -396,10 +436,10 @@ def drain_stream(
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         staged = batch.withColumn("ingest_batch", batch_key(F.lit(epoch_id), batch_size))
-        write_stage(session, stage, run_id, staged)
+        write_stage(session, stage, run_id, staged, epoch_id)
         if on_batch is not None:
             on_batch(batch, epoch_id)
-        if publish_each_batch:
+        if publish_each_batch or (publish_after and epoch_id % STAGED_AT_ONCE == STAGED_AT_ONCE - 1):
             publish(session, lake, project)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", lake.checkpoint(project))
@@ -432,29 +472,44 @@ def publish_run(spark: SparkSession, lake: Lake, project: str, run_id: str) -> N
     if not spark.catalog.tableExists(table):
         raise ValueError(f"table {table} does not exist; run setup first")
     spark.catalog.refreshTable(stage)
-    append(spark, table, spark.table(stage).where(F.col("ingest_run") == F.lit(run_id)).drop(*STAGE_PARTITIONS))
+    rows = spark.table(stage).where(F.col("ingest_run") == F.lit(run_id))
+    begin_append(spark, lake, project, offset_ranges(rows))
+    append_alerts(spark, table, rows.drop(*STAGE_COLUMNS))
 
 
 def clean_run(spark: SparkSession, lake: Lake, project: str, run_id: str) -> int:
     """Drops one run's staged rows and files; other runs, even near-equal ids, stay."""
     stage = lake.stage(project)
-    return drop_staged(spark, stage, [(r, b) for r, b in staged_partitions(spark, stage) if r == run_id])
+    return drop_staged(spark, stage, staged_parts(spark, stage, run_id))
 
 
-def replace_rows(spark: SparkSession, lake: Lake, project: str, rows: DataFrame) -> None:
-    """Makes ``rows``, written in full beforehand, the table's contents by one change.
+def replace_rows(spark: SparkSession, lake: Lake, project: str, rows: DataFrame, jd: str | None = None) -> None:
+    """Makes ``rows``, written in full beforehand, the table's contents.
 
-    That is a new location in the catalog for Parquet, and one commit for other
-    formats. The old files stay for readers that still use them.
+    A Parquet table gets a new location in the catalog; if it is stored by
+    night, or will be (``jd`` given), a new table takes over its name instead,
+    and until then readers find the old table or for a moment none. Other
+    formats are replaced by one commit. The old files stay for readers that
+    still use them.
     """
     table = lake.table(project)
-    if lake.provider == "parquet":
-        folder = f"{lake.root}/rewrites/{project}-{uuid.uuid4().hex}"
+    jd = jd or night_expression(spark, table)
+    if lake.provider != "parquet":
+        writer = rows.writeTo(table).using(lake.provider)
+        (writer.partitionedBy(F.col("night")).tableProperty(NIGHT_OF, jd) if jd else writer).replace()
+        return
+    number = uuid.uuid4().hex
+    folder = f"{lake.root}/rewrites/{project}-{number}"
+    if jd:
+        fresh, old = f"{project}_new_{number}", f"{project}_old_{number}"
+        rows.hint("rebalance", "night").write.partitionBy("night").option("path", folder).saveAsTable(lake.table(fresh))
+        spark.sql(f"ALTER TABLE {lake.table(fresh)} SET TBLPROPERTIES ({sql_string(NIGHT_OF)} = {sql_string(jd)})")
+        spark.sql(f"ALTER TABLE {table} RENAME TO {quoted(old)}")
+        spark.sql(f"ALTER TABLE {lake.table(fresh)} RENAME TO {quoted(project)}")
+    else:
         rows.write.parquet(folder)
         spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
-        spark.catalog.refreshTable(table)
-    else:
-        rows.writeTo(table).using(lake.provider).replace()
+    spark.catalog.refreshTable(table)
 
 
 def dropped_fields(messages: DataFrame, table_columns: list[str]) -> T.StructType:
@@ -502,19 +557,32 @@ def backfill_fields(spark: SparkSession, lake: Lake, project: str, messages: Dat
     return fields.names
 
 
-def partition_by_night(spark: SparkSession, lake: Lake, project: str, jd: Column) -> str:
-    """Rewrites a table into one partition per UTC night of ``jd``; returns the name to read it by.
+def partition_by_night(spark: SparkSession, lake: Lake, project: str, jd: str) -> None:
+    """Stores a table anew with one partition per UTC ``night`` of the Julian date that the SQL expression ``jd`` gives.
 
     Each night's small files become few, and a crowded night keeps several of
-    bounded size. Readers use a view, which moves to the new files in one step
-    once they are complete. Rows without a finite ``jd`` have no night.
+    bounded size. Readers go on using the table's name, and so do later
+    ingests, which put new alerts into their nights. Rows without a finite
+    date have no night.
     """
-    rows = spark.table(lake.table(project)).withColumn("night", night_of(jd))
-    target = lake.table(f"{project}_nights_{uuid.uuid4().hex[:12]}")
-    rows.hint("rebalance", "night").write.format(lake.provider).partitionBy("night").saveAsTable(target)
-    view = lake.table(f"{project}_by_night")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {target}")
-    return view
+    repair_snapshot(spark, lake, project)
+    replace_rows(spark, lake, project, spark.table(lake.table(project)).withColumn("night", night_of(F.expr(jd))), jd)
+
+
+def night_expression(spark: SparkSession, table: str) -> str | None:
+    """What gives the Julian date of a table stored by night; None for other tables."""
+    stored = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == NIGHT_OF).first()
+    return stored and stored["value"]
+
+
+def append_alerts(spark: SparkSession, table: str, rows: DataFrame) -> int:
+    """Appends alerts, those for a table stored by night to their nights; returns their number."""
+    jd = night_expression(spark, table)
+    if jd is not None:
+        rows = rows.withColumn("night", night_of(F.expr(jd))).hint("rebalance", "night")
+    appended = append(spark, table, rows)
+    spark.catalog.refreshTable(table)
+    return appended
 
 
 def dedup_rewrite(spark: SparkSession, lake: Lake, project: str) -> int:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from alertwell.session import new_namespace
+from alertwell.operators.tables import sql_string
+from alertwell.session import new_namespace, state_root
 
 
 def quoted(namespace: str) -> str:
@@ -37,8 +40,15 @@ class Lake:
 
     @classmethod
     def named(cls, spark: SparkSession, catalog: str, namespace: str, provider: str = "parquet") -> "Lake":
-        """Tables addressed as ``catalog.namespace.project``; the namespace is created if absent."""
-        stage, root = new_namespace(spark, f"{namespace}_staging")
+        """Tables addressed as ``catalog.namespace.project``; the namespace is created if absent.
+
+        Staging, checkpoints and all else are found again by the two names
+        alone, so that a restarted job goes on where an earlier one stopped.
+        """
+        name = f"{catalog}.{namespace}"
+        stage = re.sub("[^a-z0-9]", "_", name.lower()) + f"_{zlib.crc32(name.encode()):08x}_staging"
+        root = f"{state_root(spark)}/alertwell/lakes/{stage}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{quoted(stage)} LOCATION {sql_string(root + '/warehouse')}")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(catalog)}.{quoted(namespace)}")
         return cls(f"{catalog}.{namespace}", root, provider, f"spark_catalog.{stage}")
 
@@ -48,6 +58,12 @@ class Lake:
     def stage(self, project: str) -> str:
         return f"{quoted(self.stage_namespace or self.namespace)}.`{project}_stage`"
 
+    def coverage(self, project: str) -> str:
+        return f"{quoted(self.stage_namespace or self.namespace)}.`{project}_coverage`"
+
+    def coverage_path(self, project: str) -> str:
+        return f"{self.root}/coverage/{project}"
+
     def commits(self) -> str:
         return f"{quoted(self.namespace)}.`offset_commits`"
 

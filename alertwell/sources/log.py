@@ -71,6 +71,40 @@ def stream_kafka(
     return reader.load().withColumn("error", F.lit(None).cast("string"))
 
 
+def kafka_range(
+    partitions: dict[str, int], starts: list[tuple[str, int, int]] = (), ends: list[tuple[str, int, int]] = ()
+) -> dict[str, str]:
+    """Options of a Kafka batch read from ``starts`` to before ``ends``, given as topic, partition and offset.
+
+    ``partitions`` has the number of partitions of each topic. One without a
+    start is read from its earliest retained message, one without an end up to
+    its latest. Positions of other topics are left out.
+    """
+
+    def offsets(known: list[tuple[str, int, int]], otherwise: int) -> str:
+        at = {(topic, partition): offset for topic, partition, offset in known}
+        return json.dumps({t: {str(p): at.get((t, p), otherwise) for p in range(n)} for t, n in partitions.items()})
+
+    return {
+        "assign": json.dumps({t: list(range(n)) for t, n in partitions.items()}),
+        "startingOffsets": offsets(starts, -2),
+        "endingOffsets": offsets(ends, -1),
+    }
+
+
+def read_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    partitions: dict[str, int],
+    starts: list[tuple[str, int, int]] = (),
+    ends: list[tuple[str, int, int]] = (),
+    **options: str,
+) -> DataFrame:
+    """A stretch of Kafka topics as a batch DataFrame with the columns of ``read_log``; see ``kafka_range``."""
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    return reader.options(**kafka_range(partitions, starts, ends), **options).load().withColumn("error", F.lit(None).cast("string"))
+
+
 def project_topics(spark: SparkSession, topic_lists_path: str, project: str) -> list[str]:
     """Topic names a project subscribes to, from the JSON list in its configuration row.
 
@@ -113,7 +147,7 @@ def in_ranges(messages: DataFrame, ranges: list[tuple[str, int, int | None, int
     """Messages in offset ranges, given as topic, partition, first offset and end (exclusive; None: no bound).
 
     The ranges are literals, so the scan skips row groups outside them. There
-    is one range per log partition.
+    are few for each log partition; without any, nothing is read.
     """
     keep = F.lit(False)
     for topic, partition, first, end in ranges:
@@ -126,6 +160,11 @@ def in_ranges(messages: DataFrame, ranges: list[tuple[str, int, int | None, int
     return messages.where(keep)
 
 
+def any_valid(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Some valid message. Reads only until it meets one, which suits a broker: it cannot skip to an offset by a filter."""
+    return valid_messages(messages).limit(1)
+
+
 def peek(spark: SparkSession, messages: DataFrame, first_step: int = 1_000) -> DataFrame:
     """The valid message at the lowest offset of the first log partition that has one.
 
