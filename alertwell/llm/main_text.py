@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -25,8 +26,9 @@ from pyspark.sql import types as T
 from alertwell.llm.boosted_trees import BoostedTrees
 from alertwell.llm.tables import free_name, prepare_workers
 
+# Markup that never ends reaches to the end of the page, as in browsers; so no part is read twice.
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.DOTALL
 )
 ATTRIBUTES = re.compile(r"\b(?:class|id|role|aria-label|itemprop|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 TOKENS = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -55,6 +57,9 @@ SIDE_WORDS = set(
 REMARK_WORDS = set("comment comments commentlist discussion disqus replies reply respond reviews".split())
 
 
+PLAIN = re.compile(r"<(/?)(?:nav|header|footer|aside|section|div)\b(?: (?:class|id)=\"[^\"]*\")?")  # what names a part
+
+
 @dataclass
 class Page:
     """Block elements in page order, and runs of text with the element and block they belong to."""
@@ -69,6 +74,7 @@ class Page:
 def parse(html: str) -> Page:
     """Reads markup of any quality; unclosed elements end with their parent."""
     page, stack, block, at, links = Page(), [0], 0, 0, 0
+    opened: Counter[str] = Counter()  # elements on the stack by tag
 
     def text(end: int) -> None:
         if end > at and not html[at:end].isspace():
@@ -95,13 +101,15 @@ def parse(html: str) -> Page:
                 page.fields[stack[-1]] += 1
         elif closing:
             block += 1
-            open_tags = [page.tags[i] for i in stack[1:]]
-            if name in open_tags:
-                del stack[1 + len(open_tags) - 1 - open_tags[::-1].index(name) :]
+            ended = not opened[name]
+            while not ended:
+                last = page.tags[stack.pop()]
+                opened[last] -= 1
+                ended = last == name
         else:
             block += 1
             if page.tags[stack[-1]] == "p" or page.tags[stack[-1]] in CLOSED_BY.get(name, ()):
-                stack.pop()
+                opened[page.tags[stack.pop()]] -= 1
             if name in ("html", "body") and len(stack) == 1:
                 continue
             page.tags.append(name)
@@ -110,6 +118,7 @@ def parse(html: str) -> Page:
             page.fields.append(int(name == "button"))
             if name not in VOID:
                 stack.append(len(page.tags) - 1)
+                opened[name] += 1
     text(len(html))
     return page
 
@@ -136,15 +145,18 @@ def features(page: Page) -> np.ndarray:
             depth[i] = depth[parent] + 1
             place[i] = children[parent]
             children[parent] += 1
+    holds_main = own[:, 0] * (1 - above[:, 4])  # readers' remarks may be articles too
     for i in range(n - 1, 0, -1):
         parent = page.parents[i]
+        holds_main[parent] = max(holds_main[parent], holds_main[i])
         for total in (chars, linked, marks, blocks, inputs):
             total[parent] += total[i]
     parents = np.maximum(page.parents, 0)
     with np.errstate(divide="ignore", invalid="ignore"):
         shares = np.nan_to_num(np.stack([linked / chars, marks / chars, chars / chars[parents], chars / chars[0], inputs / blocks]))
     numbers = [np.log1p(chars), np.log1p(chars / blocks), np.log1p(blocks), depth, place, children[parents] * (depth > 0), np.log1p(children)]
-    return np.column_stack([*numbers, *shares, own, above, np.eye(len(KINDS) + 1)[kinds]])
+    elsewhere = holds_main[0] * (1 - np.maximum(holds_main, above[:, 0]))  # the page marks its main part, and this is outside
+    return np.column_stack([*numbers, *shares, holds_main, elsewhere, own, above, np.eye(len(KINDS) + 1)[kinds]])
 
 
 def choose(page: Page, log_odds: np.ndarray) -> np.ndarray:
@@ -215,11 +227,19 @@ def page_layouts(pages: int, seed: int = 0) -> Iterator[str]:
         for _ in range(rng.choice([0, 0, 1, 2])):
             blocks.insert(rng.randint(0, len(blocks)), side())
         story = "".join(blocks)
-        story = rng.choice([
-            f"<article>{story}</article>", f"<article>{story}</article>", f"<main>{story}</main>", f"<main><article>{story}</article></main>",
-            named(MAIN_WORDS, ["div", "section"], story), f"<div>{story}</div>", story,
-        ])
-        parts = [side() for _ in range(rng.choice([0, 1, 2, 3, 5]))] + [story] + [side() for _ in range(rng.choice([0, 1, 2, 3]))]
+        marked = rng.random() < 0.6
+        if marked:
+            story = rng.choice([f"<article>{story}</article>", f"<main>{story}</main>", f"<main><article>{story}</article></main>"])
+        else:
+            story = rng.choice([named(MAIN_WORDS, ["div", "section"], story), f"<div>{story}</div>", story])
+        telling = rng.random() < 0.5  # or only text and place tell what surrounds the article
+
+        def around() -> str:
+            if telling:
+                return side()
+            return PLAIN.sub(r"<\1div", side()) if marked else f"<div><ul>{links(rng.randint(2, 12))}</ul></div>"
+
+        parts = [around() for _ in range(rng.choice([0, 1, 2, 3, 5]))] + [story] + [around() for _ in range(rng.choice([0, 1, 2, 3]))]
         body = "".join(parts)
         yield f"<html><head><title>x</title></head><body>{body if rng.random() < 0.7 else f'<div>{body}</div>'}</body></html>"
 

@@ -11,6 +11,7 @@ these likelihoods from a bounded sample and scores every text.
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -103,17 +104,22 @@ def bad_likelihoods(patterns: dict[int, int]) -> dict[int, float]:
     return dict(zip(patterns, bad.tolist()))
 
 
+def chosen_up_to(texts: int, wanted: int) -> int:
+    """The bound of a signed 64-bit hash below which about ``wanted`` of any number of texts lie."""
+    return min(2**63 - 1, -(2**63) + wanted * 2**64 // max(1, texts))
+
+
 def train_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", training_texts: int = TRAINING_TEXTS) -> dict[int, float]:
     """Weights by slot of the quality model.
 
     All texts are voted on; about ``training_texts`` of them, chosen by a hash
     of their id, also serve as examples (of rows that share an id one does).
-    Null texts are left out. Without texts the weights are empty.
+    Null texts are left out. Without texts the weights are empty, and every
+    score is 0.5; a warning says so.
     """
     prepare_workers(docs.sparkSession)
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("text IS NOT NULL")
-    share = min(1.0, training_texts / max(1, docs.count()))
-    example = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    example = F.xxhash64("id") <= chosen_up_to(rows.count(), training_texts)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,9 +133,10 @@ def train_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     voted = rows.select("id", example.alias("example"), "text").mapInArrow(vote, f"id {id_type}, votes int, slots binary").checkpoint()
     patterns = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # 256 at most
     good = [F.lit(x) for pattern, bad in bad_likelihoods(patterns).items() for x in (pattern, 1.0 - bad)]
-    if not good:
-        return {}
     examples = voted.where("slots IS NOT NULL").dropDuplicates(["id"])
+    if not good or examples.limit(1).count() == 0:
+        warnings.warn("no text to learn quality from: every score will be 0.5", stacklevel=2)
+        return {}
     return learn(examples.select("id", F.create_map(*good)[F.col("votes")].alias("label"), "slots"))
 
 

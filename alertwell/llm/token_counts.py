@@ -4,6 +4,9 @@ All pre-tokens of a batch that were not seen before lie in one flat array of
 symbols. In every round each sequence finds its lowest-ranked pair and merges
 all places where it stands, all sequences in the same array operations, until
 no pair has a merge. What counts is how many symbols are left.
+
+In very long pre-tokens a pair need not wait for lower ranks far away: no token
+reaches further than the longest, so that each stretch merges by itself.
 """
 
 from __future__ import annotations
@@ -21,6 +24,20 @@ from alertwell.llm.tables import free_name, share_tokenizer
 from alertwell.llm.words import remember
 
 NO_MERGE = np.iinfo(np.int64).max
+LONG = 2_000  # letters beyond which a pre-token is merged by itself, stretch by stretch
+
+
+def least_within(values: np.ndarray, reach: int) -> np.ndarray:
+    """For every value, the least one at most ``reach`` places away."""
+    least, covered = values, 1  # of the next ``covered`` values
+    while covered < 2 * reach + 1:
+        step = min(covered, 2 * reach + 1 - covered)
+        ahead = np.full_like(least, NO_MERGE)
+        ahead[: max(0, len(least) - step)] = least[step:]
+        least, covered = np.minimum(least, ahead), covered + step
+    # The window of the first values starts before them.
+    before = np.minimum.accumulate(values)[np.minimum(np.arange(reach) + reach, len(values) - 1)]
+    return np.append(before, least)[: len(values)]
 
 
 class Counter:
@@ -35,6 +52,7 @@ class Counter:
         self.keys, self.ranks, self.merged = pairs[:, 0].copy(), pairs[:, 1].copy(), pairs[:, 2].copy()
         one_byte = {token[0]: i for i, token in bpe.tokens.items() if len(token) == 1}
         self.symbols = np.array([one_byte.get(b, 0) for b in range(256)], dtype=np.int64)
+        self.reach = 2 * max((len(bpe.tokens[merged]) for _, _, merged in bpe.merges), default=1)  # pairs that can meet in a token
         self.words: dict[str, int] = {}
         self.pieces: dict[str, int] = {}
 
@@ -64,13 +82,38 @@ class Counter:
             flat, owner = flat[stays], owner[stays]
         return left
 
+    def long_length(self, word: bytes) -> int:
+        """Number of tokens of one pre-token of any length."""
+        flat = self.symbols[np.frombuffer(word, dtype=np.uint8)]
+        while len(flat) > 1:
+            keys = flat[:-1] * self.width + flat[1:]
+            slot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            rank = np.where(self.keys[slot] == keys, self.ranks[slot], NO_MERGE)
+            lowest = (rank != NO_MERGE) & (rank == least_within(rank, self.reach))
+            # Equal pairs side by side merge from the left, so a row of them waits until its start is certain.
+            place = np.arange(len(rank))
+            row = np.maximum.accumulate(np.where(np.append(True, rank[1:] != rank[:-1]), place, 0))
+            at = np.flatnonzero(lowest & lowest[row] & ((place - row) % 2 == 0))
+            if not len(at):
+                break
+            flat[at] = self.merged[slot[at]]
+            flat = np.delete(flat, at + 1)
+        return len(flat)
+
     def _learn(self, pieces: set[str]) -> None:
         if len(self.words) > KNOWN_PIECES:
             self.words.clear()
         cut = {p: [p] if p in self.bpe.specials else self.bpe.split(p) for p in pieces}
         new = list({w for words in cut.values() for w in words}.difference(self.words))
-        plain = [w for w in new if w not in self.bpe.specials]
         self.words.update(dict.fromkeys(new, 1))
+        plain = []
+        for word in new:
+            if word in self.bpe.specials:
+                continue
+            if len(word) > LONG:
+                self.words[word] = self.long_length(word.encode())
+            else:
+                plain.append(word)
         if plain:
             self.words.update(zip(plain, self.merged_lengths([w.encode() for w in plain]).tolist()))
         for piece, words in cut.items():

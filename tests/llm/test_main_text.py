@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from alertwell.llm import main_text as m
 
@@ -36,6 +39,23 @@ def test_deep_nesting_keeps_the_text(depth):
     assert m.text_of(page, np.ones(len(page.tags), dtype=bool)) == "x"
 
 
+@pytest.mark.parametrize("part", ["<a ", "</ ", "<a '", '<a b="', "<!-", "<div>", "<p></b>", "<script", "<div></p>"])
+def test_long_broken_markup_is_read_once(part):
+    start = time.process_time()
+    m.parse(part * (1_000_000 // len(part)))
+    m.parse("<div>" * 100_000 + "</p>" * 100_000)
+    assert time.process_time() - start < 20
+
+
+@pytest.mark.parametrize("renamed", [["nav"], ["footer"], ["nav", "footer"]])
+def test_parts_without_telling_tags_are_left_out(spark, sf0001, renamed):
+    pages = spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", "html")
+    plain = pages.withColumn("html", F.regexp_replace("html", f"<(/?)({'|'.join(renamed)})>", "<$1div>"))
+    article = F.regexp_extract("html", "(?s)<article>.*</article>", 0)
+    want = {r.page_id: r.text for r in m.extract_main_text(pages.withColumn("html", article)).collect()}
+    assert {r.page_id: r.text for r in m.extract_main_text(plain).collect()} == want
+
+
 def test_nothing_below_a_dropped_element_is_kept():
     page = m.parse("<div><p>a</p></div><div><p>b</p></div>")
     kept = m.choose(page, np.array([5.0, -9.0, 1.0, 2.0, 3.0]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from alertwell.llm.quality import bad_likelihoods, codes_of, score_quality, train_quality, votes
+from alertwell.llm.quality import bad_likelihoods, chosen_up_to, codes_of, score_quality, train_quality, votes
 from alertwell.llm.queries import document_quality, document_toxicity
 from alertwell.llm.toxicity import score_toxicity, train_toxicity
 from corpus_pipeline import drop_toxic
@@ -48,6 +48,17 @@ def test_capitals_are_found_in_every_script_that_has_them():
     assert votes(codes_of("КУПИТЕ СЕЙЧАС очень дёшево")) == votes(codes_of("BUY NOW very cheap")) == 0b100
 
 
+@pytest.mark.parametrize("texts", [1, 12_000, 60_000, 50_000_000_000, 10**14])
+def test_a_corpus_of_any_size_gives_examples(texts):
+    chosen = (chosen_up_to(texts, 12_000) + 2**63) / 2**64 * texts  # hashes are spread evenly
+    assert chosen == pytest.approx(min(texts, 12_000), rel=1e-6)
+
+
+def test_a_model_without_evidence_says_so(spark):
+    with pytest.warns(UserWarning, match="no text to learn quality from"):
+        assert train_quality(spark.createDataFrame([(1, None)], "doc_id long, text string")) == {}
+
+
 def test_likelihoods_follow_agreeing_votes():
     found = bad_likelihoods({0: 9000, 0b11: 400, 0b1: 20, 0b1100: 300})
     assert found[0] < 0.1 and found[0b11] > 0.9 and found[0b1100] > 0.9

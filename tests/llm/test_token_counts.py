@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -28,6 +29,21 @@ def test_counts_equal_the_library(library):
     assert counter.count(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ab", "a", "aaaaaaab", "etaoinshr", "é中a"])
+def test_very_long_words(library, letters):
+    counter, rng = Counter(ByteBpe.load(FILE)), random.Random(3)
+    texts = ["".join(rng.choices(letters, k=n)) for n in (2001, 2500, 30_000)] + ["the" * 9000 + "".join(rng.choices(letters, k=5000)) * 3]
+    assert counter.count(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
+def test_a_word_of_a_million_letters_takes_seconds(library):
+    text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    start = time.process_time()
+    counted = Counter(ByteBpe.load(FILE)).count([text])
+    assert time.process_time() - start < 60
+    assert counted == [len(library.encode(text, add_special_tokens=False).ids)]
+
+
 def test_columns_and_nulls(spark, library):
     df = spark.createDataFrame([(1, None, "x"), (1, None, "x"), (2, "two words", None)], "n_tokens int, text string, source_text string")
     got = sorted((r.source_text or "", r.n_tokens) for r in count_tokens(df, FILE).collect())
