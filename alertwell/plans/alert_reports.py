@@ -225,11 +225,12 @@ def field_night_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def object_light_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_light_curve(spark: SparkSession, data_dir: str, detected: bool = False) -> DataFrame:
     """One point per ztf object, jd and band, from detections and their history.
 
     The candidate of a packet beats a history point at the same (object, jd,
-    band); among equals the packet with the greatest coordinate wins.
+    band); among equals the packet with the greatest coordinate wins. With
+    ``detected``, only points with a magnitude are considered at all.
     """
     payload = (
         "object_id string, candidate struct<jd:double,band:string,mag:float,mag_err:float>, "
@@ -253,6 +254,8 @@ def object_light_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         p["mag"].isNotNull().alias("detection"),
     ))
     points = _current_and_history(rows, ["object_id"], current, history)
+    if detected:
+        points = points.where("mag IS NOT NULL")
     return _best_point(points, ["object_id", "jd", "band"], ["mag", "mag_err", "limit_mag", "detection"])
 
 

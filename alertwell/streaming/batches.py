@@ -14,6 +14,7 @@ def apply_each_batch(
     checkpoint: str,
     fn: Callable[..., None],
     trigger: dict | None = None,
+    output_mode: str = "append",
     **kwargs,
 ) -> StreamingQuery:
     """Starts a query that calls ``fn(batch, epoch_id, **kwargs)`` on each micro-batch.
@@ -24,7 +25,7 @@ def apply_each_batch(
     The default trigger drains what is available and stops.
     """
     bound = partial(fn, **kwargs) if kwargs else fn
-    writer = stream.writeStream.foreachBatch(bound).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(bound).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -1,11 +1,10 @@
 """Alert rates per topic and hour of message time, kept current by a stream.
 
-The stream counts alerts per (topic, hour, key) in Spark's state store; each
-micro-batch emits the groups it changed (update mode) and the batch is
-written under its own epoch folder, so a replayed batch replaces itself. No
+The stream counts alerts per (topic, hour, key) in Spark's state store. No
 watermark is set: a late message updates its own hour however late it comes.
-Reading the result takes each group's latest count (counts only grow) and
-sums per topic and hour.
+The result is read from the state itself, as of the last finished micro-batch:
+one row for each group, however many micro-batches there were. So the stream
+writes nothing else.
 """
 
 from __future__ import annotations
@@ -21,33 +20,19 @@ from alertwell.sources.log import is_valid
 def key_counts(messages: DataFrame, topics: list[str]) -> DataFrame:
     """Running count of valid, timed messages per topic, UTC hour and key (a stateful aggregate)."""
     valid = messages.where(F.col("topic").isin(list(topics)) & is_valid() & (F.col("timestampType") != -1))
-    return valid.groupBy("topic", hour_floor(F.col("timestamp")).alias("window_start"), "key").agg(
-        F.count(F.lit(1)).alias("alerts")
-    )
-
+    hours = valid.withColumn("window_start", hour_floor(F.col("timestamp")))
+    return hours.groupBy("topic", "window_start", "key").agg(F.count(F.lit(1)).alias("alerts"))
 
-def start_hourly_rates(
-    stream: DataFrame, topics: list[str], sink: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Starts the rate stream; changed groups of each micro-batch go to ``sink/epoch=<id>``."""
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
-
-    return (
-        key_counts(stream, topics)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def start_hourly_rates(stream: DataFrame, topics: list[str], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Starts the rate stream, whose counts are kept under ``checkpoint``."""
+    counts = key_counts(stream, topics).writeStream.outputMode("update").format("noop")
+    return counts.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def hourly_rates(spark: SparkSession, sink: str) -> DataFrame:
+def hourly_rates(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Current rates: per topic and hour, alerts and distinct non-NULL keys."""
-    updates = spark.read.parquet(sink)
-    latest = updates.groupBy("topic", "window_start", "key").agg(F.max("alerts").alias("alerts"))
-    return latest.groupBy("topic", "window_start").agg(
-        F.sum("alerts").cast("bigint").alias("alerts"), F.count("key").alias("distinct_keys")
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.groupBy("key.topic", "key.window_start").agg(
+        F.sum("value.count").cast("bigint").alias("alerts"), F.count("key.key").alias("distinct_keys")
     )
