@@ -36,6 +36,8 @@ from alertwell.session import new_workspace
 
 WORDS_AT_ONCE = 500_000  # words of several texts that a task handles as one array
 SENT_TEXTS = 500_000  # texts whose spans are sent to every executor; beyond, the texts are shuffled to them
+SENT_SPANS = 5_000_000  # the same for the spans, of 16 to 24 bytes each
+FREQUENT = 1_000  # an anchor is frequent if it has more than one in so many rows
 STRETCHES = "t1 long, t2 long, first int, edges int, anchor long, s1 long, s2 long, next1 long, next2 long"
 EDGES = "t1 long, t2 long, start int, e1 long, e2 long, copies long"
 
@@ -126,8 +128,8 @@ def _edge_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             for t1, t2, text, chosen in zip(*(column.to_pylist() for column in batch.columns)):
                 words = text.encode().split()
                 begin = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
-                starts = np.concatenate([np.arange(s["first"], s["first"] + s["edges"]) for s in chosen])
-                copies = np.repeat([s["copies"] for s in chosen], [s["edges"] for s in chosen])
+                starts = np.concatenate([np.arange(s["first"], s["end"]) for s in chosen])
+                copies = np.repeat([s["copies"] for s in chosen], [s["end"] - s["first"] for s in chosen])
                 digests = _digests(b" ".join(words), begin[starts], begin[starts + length] - 1)
                 columns = [np.full(len(starts), t1), np.full(len(starts), t2), starts.astype(np.int32), *digests.T, copies]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=names)
@@ -135,9 +137,46 @@ def _edge_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _to_texts(found: DataFrame) -> DataFrame:
+def _ranges(rows: DataFrame, name: str) -> DataFrame:
+    """(``t1``, ``t2``, ``name``): the ranges (``first``, ``end``, ``copies``) of each text, merged where equal ones meet."""
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32()), ("copies", pa.int64())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, end, copies = (np.asarray(column) for column in batch.column(2).flatten().flatten())
+            text_of = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths())
+            order = np.lexsort((first, copies, text_of))
+            first, end, copies, text_of = first[order], end[order], copies[order], text_of[order]
+            apart = np.append(True, (np.diff(text_of) != 0) | (np.diff(copies) != 0))[: len(first)]
+            own = np.cumsum(apart) << 32  # keeps ranges of different texts and copies away from each other
+            reached = np.maximum.accumulate(own + end)
+            opens = np.flatnonzero(np.append(True, (own + first)[1:] > reached[:-1])[: len(first)])
+            closes = np.append(opens[1:], len(first)) - 1
+            columns = [first[opens], (reached - own)[closes[: len(opens)]].astype(np.int32), copies[opens]]
+            ranges = pa.StructArray.from_arrays([*map(pa.array, columns)], fields=list(kind.value_type))
+            offsets = np.searchsorted(text_of[opens], np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.ListArray.from_arrays(offsets, ranges)], names=["t1", "t2", name])
+
+    listed = rows.groupBy("t1", "t2").agg(F.collect_list(F.struct("first", "end", "copies")).alias(name))
+    return listed.mapInArrow(run, f"t1 long, t2 long, {name} array<struct<first:int,end:int,copies:long>>")
+
+
+def _to_texts(found: DataFrame, spans: str) -> DataFrame:
     """One row per text key, as the side of a join: few rows go to the texts, many meet them in a shuffle."""
-    return F.broadcast(found) if found.count() <= SENT_TEXTS else found
+    size = found.agg(F.count(F.lit(1)).alias("texts"), F.coalesce(F.sum(F.size(spans)), F.lit(0)).alias("spans")).first()
+    return F.broadcast(found) if size.texts <= SENT_TEXTS and size.spans <= SENT_SPANS else found
+
+
+def _with_anchor(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Rows whose anchor is among ``anchors`` (``anchor``, ``n`` rows).
+
+    Frequent anchors, of which there are at most ``FREQUENT``, are sent to the
+    rows; so no task receives all the rows of one.
+    """
+    least = (anchors.agg(F.sum("n")).first()[0] or 0) // FREQUENT
+    frequent, others = (F.broadcast(anchors.where(F.col("n") > least)), anchors.where(F.col("n") <= least))
+    rest = rows.join(frequent, "anchor", "left_anti").join(others, "anchor", "left_semi")
+    return rows.join(frequent, "anchor", "left_semi").unionByName(rest)
 
 
 def _saved(df: DataFrame, name: str) -> DataFrame:
@@ -163,9 +202,9 @@ def _path_spans(common: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
 
 def _branch_spans(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
     """Spans of repeated edges in stretches that occur once but share their anchor with others."""
-    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 AND least = 1")
-    compared = kinds.join(shared, "anchor", "left_semi").groupBy("t1", "t2").agg(F.collect_list(F.struct("first", "edges", "copies")).alias("chosen"))
-    read = texts.join(_to_texts(_saved(compared, "branching_stretches")), ["t1", "t2"]).select("t1", "t2", "text", "chosen")
+    shared = _saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("least")).where("n > 1 AND least = 1"), "shared_anchors")
+    compared = _ranges(_with_anchor(kinds, shared).select("t1", "t2", "first", (F.col("first") + F.col("edges")).alias("end"), "copies"), "chosen")
+    read = texts.join(_to_texts(_saved(compared, "branching_stretches"), "chosen"), ["t1", "t2"]).select("t1", "t2", "text", "chosen")
     edges = _saved(read.mapInArrow(_edge_rows(length), EDGES).groupBy("t1", "t2", "start", "e1", "e2").agg(F.max("copies").alias("copies")), "branching_edges")
     again = edges.groupBy("e1", "e2").agg(F.sum("copies").alias("total")).where("total > 1")
     found = edges.where("copies = 1").join(again, ["e1", "e2"], "left_semi")
@@ -175,20 +214,20 @@ def _branch_spans(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
 def repeated_spans(df: DataFrame, length: int, text_col: str = "text") -> DataFrame:
     """(``t1``, ``t2``, ``spans``): the repeated words of each text that has any, as ranges of word numbers.
 
-    Texts are named by ``text_key``. A range runs from its first word to before
-    its ``end``; ranges of a text may overlap. Copies of a text have one row.
+    Texts are named by ``text_key``. A range runs from its ``first`` word to
+    before its ``end``. Copies of a text have one row.
     """
     prepare_workers(df.sparkSession)
     text = F.col(f"`{text_col}`")
     texts = df.where(text.isNotNull()).select(*text_key(text), text.alias("text"))
     every = _saved(texts.mapInArrow(_stretch_rows(length), STRETCHES), "stretches")
-    anchors = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    common = _saved(every.join(anchors, "anchor", "left_semi"), "common_stretches")
+    anchors = _saved(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchors")
+    common = _saved(_with_anchor(every, anchors), "common_stretches")
     one_next = (F.count("next1") == F.count(F.lit(1))) & (F.min("next1") == F.max("next1")) & (F.min("next2") == F.max("next2"))
     some = [F.first(c).alias(c) for c in ("t1", "t2", "first", "edges", "anchor", "next1", "next2")]
     kinds = _saved(common.groupBy("s1", "s2").agg(F.count(F.lit(1)).alias("copies"), one_next.alias("one_next"), *some), "stretch_kinds")
     spans = _path_spans(common, kinds, length).unionByName(_branch_spans(texts, kinds, length))
-    return _saved(spans.groupBy("t1", "t2").agg(F.collect_list(F.struct("first", "end")).alias("spans")), "repeated_spans")
+    return _saved(_ranges(spans.withColumn("copies", F.lit(0).cast("long")), "spans"), "repeated_spans")
 
 
 def drop_repeated_passages(df: DataFrame, length: int, text_col: str = "text") -> DataFrame:
@@ -206,7 +245,7 @@ def drop_repeated_passages(df: DataFrame, length: int, text_col: str = "text") -
     names = {c: free_name(df.columns, c) for c in ("t1", "t2", "spans", "passage_text")}
     t1, t2 = (key.alias(names[c]) for key, c in zip(text_key(F.col(f"`{text_col}`")), ("t1", "t2")))
     found = spans.select(*[F.col(c).alias(names[c]) for c in spans.columns])
-    rows = df.select("*", t1, t2).join(_to_texts(found), [names["t1"], names["t2"]], "left")
+    rows = df.select("*", t1, t2).join(_to_texts(found, names["spans"]), [names["t1"], names["t2"]], "left")
     asked = rows.select(*[F.col(f"`{c}`") for c in kept], F.col(names["spans"]), F.col(f"`{text_col}`").alias(names["passage_text"]))
     types = [T.StringType(), T.LongType(), T.LongType()]
     schema = T.StructType([*asked.schema.fields[: len(kept)], *map(T.StructField, added, types)])
