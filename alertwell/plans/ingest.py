@@ -204,17 +204,17 @@ def fresh_rows(held: DataFrame, candidates: DataFrame) -> DataFrame:
     asked = candidates.select(*COORDINATE)
     repeated = asked.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*COORDINATE, F.lit(False).alias("held"))
     held = held.select(*COORDINATE, F.lit(True).alias("held"))
-    seen = repeated.unionByName(_matching(held, asked.distinct(), "left_semi")).groupBy(*COORDINATE).agg(F.max("held").alias("held")).checkpoint()
+    seen = repeated.unionByName(matching(held, asked.distinct(), "left_semi")).groupBy(*COORDINATE).agg(F.max("held").alias("held")).checkpoint()
     known = seen.count()
     if known == 0:
         return candidates
     side = F.broadcast if known <= SENT_COORDINATES else (lambda df: df)
-    once = _matching(candidates, side(seen), "left_anti")
-    again = _matching(candidates, side(seen.where(~F.col("held"))), "left_semi")
+    once = matching(candidates, side(seen), "left_anti")
+    again = matching(candidates, side(seen.where(~F.col("held"))), "left_semi")
     return once.unionByName(again.dropDuplicates(COORDINATE))
 
 
-def _matching(rows: DataFrame, coordinates: DataFrame, how: str) -> DataFrame:
+def matching(rows: DataFrame, coordinates: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on the coordinate, NULL matching NULL."""
     same = [rows[c].eqNullSafe(F.col(f"_other_{c}")) for c in COORDINATE]
     return rows.join(coordinates.select(*[F.col(c).alias(f"_other_{c}") for c in COORDINATE]), same, how)
