@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, with coarse cells to skip most vectors.
 
-Vectors are packed into blocks, and each block also keeps every component
-rounded down to a cell. From the cells alone follows the highest score that a
-vector can reach. A query looks at these bounds first and then reads exact
-vectors from the highest bound downwards, until no bound left can change its
-k best.
+Vectors are packed into blocks in two layers: every component rounded down to a
+cell, and apart from them the bits that make it exact again. From the cells
+alone follows the highest score that a vector can reach. A query scans these
+bounds first and then reads the exact layer from the highest bound downwards,
+until no bound left can change its k best.
 
 Queries and candidates are both dealt into groups, and each pair of groups is
 one small task: no task holds all of either side, and neither side is sent
@@ -26,7 +26,7 @@ from alertwell.llm.tables import prepare_workers
 from alertwell.llm.words import mix
 
 SCALE = 64
-CELL = 2  # whole steps of a component that share a cell; wide cells give bounds too loose to skip vectors
+CELL = 2  # whole steps that share a cell, told apart by one bit; wide cells give bounds too loose to skip vectors
 GROUP_QUERIES, GROUP_VECTORS = 8192, 16384
 BLOCK_QUERIES = 512  # compared with a block of vectors at once
 
@@ -36,24 +36,35 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)), F.lit(False))
 
 
-def best_of_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def layers(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of whole-number vectors, in bytes where they fit, and the packed bits that make them exact."""
+    cells = vectors // CELL
+    small = np.int8 if not cells.size or (cells.min() >= -128 and cells.max() <= 127) else np.int64
+    return cells.astype(small), np.packbits((vectors % CELL).astype(np.uint8), axis=1)
+
+
+def exact(cells: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The vectors that ``layers`` took apart."""
+    return cells.astype(np.int64) * CELL + np.unpackbits(bits, axis=-1, count=cells.shape[-1])
+
+
+def best_of_block(queries: np.ndarray, cells: np.ndarray, bits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and exact scores of each query's ``k`` best vectors; ties go to earlier vectors, fewer if there are fewer.
 
-    Both arrays hold whole numbers as 64-bit integers, one vector per row.
+    ``queries`` are whole 64-bit numbers, the vectors their two layers; one row each.
     """
-    n, k = len(vectors), min(k, len(vectors))
-    low = vectors // CELL * CELL
-    bounds = queries.astype(np.float64) @ low.T.astype(np.float64) + np.maximum(queries, 0).sum(axis=1, keepdims=True) * (CELL - 1.0)
+    n, k = len(cells), min(k, len(cells))
+    bounds = queries.astype(np.float64) @ (cells.T.astype(np.float64) * CELL) + np.maximum(queries, 0).sum(axis=1, keepdims=True) * (CELL - 1.0)
     # Sums beyond 2**53 are rounded; the bound stays above them.
     bounds += np.abs(bounds) * 1e-12 + 1e-6
     best_at = np.full((len(queries), k), n)
     best = np.full((len(queries), k), -np.iinfo(np.int64).max)
     active, step, taken = np.arange(len(queries)), 2 * k, 0
     while len(active) and taken < n:
-        # Read the next vectors in order of their bounds; bounds already read are put out of reach.
+        # Read the next exact vectors in order of their bounds; bounds already read are put out of reach.
         step = min(step, n - taken)
         next_at = np.argpartition(-bounds[active], step - 1, axis=1)[:, :step]
-        scores = np.einsum("qd,qsd->qs", queries[active], vectors[next_at])
+        scores = np.einsum("qd,qsd->qs", queries[active], exact(cells[next_at], bits[next_at]))
         bounds[active[:, None], next_at] = -np.inf
         all_at = np.concatenate([best_at[active], next_at], axis=1)
         all_scores = np.concatenate([best[active], scores], axis=1)
@@ -87,28 +98,28 @@ def _packed(df: DataFrame, group: str, groups: int) -> DataFrame:
                 rows = np.flatnonzero(lengths == width)
                 starts = batch["vector"].offsets.to_numpy()[rows] - batch["vector"].offsets[0].as_py()
                 vectors = flat[starts[:, None] + np.arange(width)]
-                small = np.int8 if not vectors.size or (vectors.min() >= -128 and vectors.max() <= 127) else np.int64
+                cells, bits = layers(vectors)
                 names = {
-                    group: [group_of(ids[rows], groups)], "width": [int(width)], "bytes": [np.dtype(small).itemsize],
-                    "ids": [ids[rows].tobytes()], "vectors": [vectors.astype(small).tobytes()],
+                    group: [group_of(ids[rows], groups)], "width": [int(width)], "bytes": [cells.itemsize],
+                    "ids": [ids[rows].tobytes()], "cells": [cells.tobytes()], "bits": [bits.tobytes()],
                 }
                 yield pa.RecordBatch.from_pydict(names, schema)
 
-    fields = [(group, pa.int32()), ("width", pa.int32()), ("bytes", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())]
+    fields = [(group, pa.int32()), ("width", pa.int32()), ("bytes", pa.int32()), ("ids", pa.binary()), ("cells", pa.binary()), ("bits", pa.binary())]
     schema = pa.schema(fields)
-    return df.mapInArrow(run, f"{group} int, width int, bytes int, ids binary, vectors binary")
+    return df.mapInArrow(run, f"{group} int, width int, bytes int, ids binary, cells binary, bits binary")
 
 
-def _unpacked(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of packed blocks, in order of ids and then of components, so alike in every task."""
+def _unpacked(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, cells and bits of packed blocks, in order of ids and then of the vectors, so alike in every task."""
     ids = np.concatenate([np.frombuffer(b, np.int64) for b in blocks["ids"]])
-    rows = [
-        np.frombuffer(v, np.int8 if size == 1 else np.int64).reshape(len(i) // 8, width).astype(np.int64)
-        for v, size, width, i in zip(blocks["vectors"], blocks["bytes"], blocks["width"], blocks["ids"])
-    ]
-    vectors = np.concatenate(rows)
-    order = np.lexsort([*vectors.T[::-1], ids])
-    return ids[order], vectors[order]
+    cells = np.concatenate([
+        np.frombuffer(c, np.int8 if size == 1 else np.int64).reshape(len(i) // 8, width)
+        for c, size, width, i in zip(blocks["cells"], blocks["bytes"], blocks["width"], blocks["ids"])
+    ])
+    bits = np.concatenate([np.frombuffer(b, np.uint8).reshape(len(i) // 8, -(-width // 8)) for b, width, i in zip(blocks["bits"], blocks["width"], blocks["ids"])])
+    order = np.lexsort([*bits.T, *cells.T, ids])
+    return ids[order], cells[order], bits[order]
 
 
 def top_k(
@@ -137,10 +148,11 @@ def top_k(
     def best(key: tuple, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(asked) and len(held):
-            (query_ids, queries), (ids, candidates) = _unpacked(asked), _unpacked(held)
+            (query_ids, *query), (ids, cells, bits) = _unpacked(asked), _unpacked(held)
+            queries = exact(*query)
             for start in range(0, len(queries), BLOCK_QUERIES):
                 part = queries[start : start + BLOCK_QUERIES]
-                at, scores = best_of_block(part, candidates, k + 1)  # one more, for the query's own row
+                at, scores = best_of_block(part, cells, bits, k + 1)  # one more, for the query's own row
                 row = np.repeat(np.arange(start, start + len(part)), at.shape[1])
                 own = np.einsum("qd,qd->q", part, part)
                 columns = [query_ids[row], key[0], key[2], row, own[row - start], ids[at.ravel()], scores.ravel()]

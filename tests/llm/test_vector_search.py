@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertwell.llm import vector_search
-from alertwell.llm.vector_search import best_of_block, group_of, top_k
+from alertwell.llm.vector_search import best_of_block, exact, group_of, layers, top_k
 
 
 def brute_force(rows, k):
@@ -40,10 +40,11 @@ def test_equals_brute_force(spark, monkeypatch, groups):
 def test_bounds_never_hide_a_better_vector():
     rng = np.random.default_rng(1)
     vectors, queries = rng.integers(-200, 200, (700, 9)), rng.integers(-200, 200, (40, 9))
-    at, scores = best_of_block(queries, vectors, 10)
-    exact = queries @ vectors.T
-    order = np.argsort(-exact, axis=1, kind="stable")[:, :10]
-    assert np.array_equal(at, order) and np.array_equal(scores, np.take_along_axis(exact, order, axis=1))
+    at, scores = best_of_block(queries, *layers(vectors), 10)
+    products = queries @ vectors.T
+    order = np.argsort(-products, axis=1, kind="stable")[:, :10]
+    assert np.array_equal(at, order) and np.array_equal(scores, np.take_along_axis(products, order, axis=1))
+    assert np.array_equal(exact(*layers(vectors)), vectors)
 
 
 @pytest.mark.parametrize("step", [1000, 20_000])
