@@ -600,21 +600,18 @@ def dedup_rewrite(spark: SparkSession, lake: Lake, project: str) -> int:
 
     table = lake.table(project)
     rows = spark.table(table)
-    dups = duplicate_coordinates(rows).cache()
-    try:
-        bad = dups.where(~F.col("identical")).select(*COORDINATE).limit(1).collect()
-        if bad:
-            raise ValueError(f"copies of coordinate {tuple(bad[0])} differ; table left unchanged")
-        removed = dups.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
-        if removed == 0:
-            return 0
-        d = prefixed(dups.select(*COORDINATE))
-        single = rows.join(d, coordinate_match(rows, d), "left_anti")
-        repeated = rows.join(d, coordinate_match(rows, d), "left_semi").dropDuplicates(COORDINATE)
-        fresh = single.unionByName(repeated)
-        replace_rows(spark, lake, project, fresh)
-        if snapshot_exists(spark, lake.snapshot_path(project)) is False:
-            write_snapshot(spark, table, lake.snapshot_path(project))
-        return int(removed)
-    finally:
-        dups.unpersist()
+    state_root(spark)
+    dups = duplicate_coordinates(rows).checkpoint()
+    bad = dups.where(~F.col("identical")).select(*COORDINATE).limit(1).collect()
+    if bad:
+        raise ValueError(f"copies of coordinate {tuple(bad[0])} differ; table left unchanged")
+    removed = dups.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    if removed == 0:
+        return 0
+    d = prefixed(dups.select(*COORDINATE))
+    single = rows.join(d, coordinate_match(rows, d), "left_anti")
+    repeated = rows.join(d, coordinate_match(rows, d), "left_semi").dropDuplicates(COORDINATE)
+    replace_rows(spark, lake, project, single.unionByName(repeated))
+    if not snapshot_exists(spark, lake.snapshot_path(project)):
+        write_snapshot(spark, table, lake.snapshot_path(project))
+    return int(removed)

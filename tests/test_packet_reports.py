@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 from collections import Counter
 
 import pytest
 
 from alertwell.plans import flows, packet_reports
+from alertwell.plans.common import log_of
+from alertwell.plans.lake import Lake
 
 from tests.util import bag, duck
 
@@ -72,6 +75,19 @@ def test_quarantine_holds_values_that_are_no_packets(spark, data):
     assert all(len(rows[c]) == r.value_bytes for c, r in listed.items())
 
 
+def test_a_second_scan_quarantines_nothing_again(spark, data):
+    lake = Lake.fresh(spark, "second_scan")
+    first = flows.quarantine(spark, lake, log_of(spark, data)).count()
+    assert first and flows.quarantine(spark, lake, log_of(spark, data)).count() == first
+
+
+def test_stamps_are_written_byte_for_byte(spark, scratch):
+    rows = [(1, "a.fits", b"\x00\xff"), (2, None, b""), (3, "c.fits", None)]
+    listed = flows.export_stamps(spark.createDataFrame(rows, "alert_id long, file_name string, stamp binary"), scratch).collect()
+    assert sorted((r.alert_id, r.stamp_bytes) for r in listed) == [(1, 2), (2, 0)]
+    assert sorted(open(p, "rb").read() for p in glob.glob(f"{scratch}/*")) == [b"", b"\x00\xff"]
+
+
 def test_later_arrivals_are_stored_once_by_the_second_run(spark, data):
     con = duck(data)
     new = """
