@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertwell.llm.tables import free_name
+
 ADDRESS = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#\s]+)(?::\d*)?([^?#\s]*)"
 
 
@@ -74,5 +76,6 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url"
         .groupBy("asked_url", "asked_at").agg(F.max_by("pattern", F.struct(F.length("pattern"), "pattern")).alias("list_pattern"))
     )
     kept = captures.drop("listed", "list_pattern")
-    joined = kept.join(found, (url == F.col("asked_url")) & (time == F.col("asked_at")), "left").drop("asked_url", "asked_at")
+    names = [free_name(kept.columns, "asked_url"), free_name(kept.columns, "asked_at")]
+    joined = kept.join(found.toDF(*names, "list_pattern"), (url == F.col(names[0])) & (time == F.col(names[1])), "left").drop(*names)
     return joined.withColumn("listed", F.col("list_pattern").isNotNull())

@@ -40,9 +40,9 @@ def test_equals_replay(spark):
         on = [p for p in COVERS[url] if state.get(p)]
         return max(on, key=lambda p: (len(p), p)) if on else None
 
-    df = spark.createDataFrame([(u, t, "x", 1) for u, t in captures], "url string, fetched_at timestamp, listed string, pattern int")
+    df = spark.createDataFrame([(u, t, "x", 1, "kept") for u, t in captures], "url string, fetched_at timestamp, listed string, pattern int, asked_url string")
     got = judge_captures(df, spark.createDataFrame(entries, "pattern string, at timestamp, listed boolean")).collect()
     assert sorted(((r.url, r.fetched_at, r.list_pattern) for r in got), key=str) == sorted(((u, t, replay(u, t)) for u, t in captures), key=str)
-    assert all(r.listed == (r.list_pattern is not None) and r.pattern == 1 for r in got)
+    assert all(r.listed == (r.list_pattern is not None) and (r.pattern, r.asked_url) == (1, "kept") for r in got)
     empty = spark.createDataFrame([], "pattern string, at timestamp, listed boolean")
     assert judge_captures(df, empty).where("listed").count() == 0
