@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,11 +181,20 @@ def _with_anchor(rows: DataFrame, anchors: DataFrame) -> DataFrame:
 
 def _saved(df: DataFrame, name: str) -> DataFrame:
     """The rows, written to the shared folder and read back."""
-    path = new_workspace(df.sparkSession, name) + "/rows"
+    return _stored(df, new_workspace(df.sparkSession, name) + "/rows")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _removed(spark: SparkSession, path: str) -> None:
+    """Deletes rows that this job stored and no later step reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _path_spans(common: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
     """Spans of words on paths of repeated stretches, one per pass of a text over a path."""
     repeated = kinds.where("copies > 1").select(F.struct("s1", "s2").alias("id"), "copies", "edges", F.when(F.col("one_next"), F.struct(F.col("next1").alias("s1"), F.col("next2").alias("s2"))).alias("next"))
@@ -220,9 +229,11 @@ def repeated_spans(df: DataFrame, length: int, text_col: str = "text") -> DataFr
     prepare_workers(df.sparkSession)
     text = F.col(f"`{text_col}`")
     texts = df.where(text.isNotNull()).select(*text_key(text), text.alias("text"))
-    every = _saved(texts.mapInArrow(_stretch_rows(length), STRETCHES), "stretches")
+    every_path = new_workspace(df.sparkSession, "stretches") + "/rows"  # about as large as the texts
+    every = _stored(texts.mapInArrow(_stretch_rows(length), STRETCHES), every_path)
     anchors = _saved(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchors")
     common = _saved(_with_anchor(every, anchors), "common_stretches")
+    _removed(df.sparkSession, every_path)
     one_next = (F.count("next1") == F.count(F.lit(1))) & (F.min("next1") == F.max("next1")) & (F.min("next2") == F.max("next2"))
     some = [F.first(c).alias(c) for c in ("t1", "t2", "first", "edges", "anchor", "next1", "next2")]
     kinds = _saved(common.groupBy("s1", "s2").agg(F.count(F.lit(1)).alias("copies"), one_next.alias("one_next"), *some), "stretch_kinds")
