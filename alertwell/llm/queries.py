@@ -68,13 +68,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's words that lie in a ten-word benchmark passage, and which items those come from."""
+    """Every document's words that lie in a ten-word benchmark passage, which items those come from, and which it has changed."""
     found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "near_items",
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -31,6 +32,23 @@ def brute_force(docs, items, size=10):
     return sorted(out, key=str)
 
 
+def near_by_brute_force(docs, items, size=10):
+    """Items with a phrase of which four fifths of the different words stand around one of its two rarest words."""
+    counts = Counter(word for _, text in docs for word in plain_words(text))
+    out = []
+    for doc_id, text in docs:
+        words, named = plain_words(text), set()
+        for item_id, item in items:
+            terms = plain_words(item)
+            for run in [terms[i : i + size] for i in range(max(1, len(terms) - size + 1))] if terms and item_id is not None else []:
+                rarest = {w for _, _, w in sorted((counts[w], place, w) for place, w in enumerate(run) if counts[w])[:2]}
+                windows = (set(words[max(0, at - size + 1) : at + size]) for at, word in enumerate(words) if word in rarest)
+                if any(len(window & set(run)) >= 0.8 * len(set(run)) for window in windows):
+                    named.add(str(item_id))
+        out.append((doc_id, len(words), sorted(named)))
+    return sorted(out, key=str)
+
+
 def tables(spark):
     rng = random.Random(6)
     vocabulary = ["the", "of", "É", "é2", "x", *(f"w{i}" for i in range(40))]
@@ -47,12 +65,17 @@ def tables(spark):
 def test_equals_brute_force(spark, monkeypatch):
     docs, items, docs_df, items_df = tables(spark)
     want = brute_force(docs, items)
-    got = sorted((tuple(r) for r in d.contamination(docs_df, items_df).collect()), key=str)
-    assert got == want
+    found = d.contamination(docs_df, items_df).collect()
+    assert sorted((tuple(r)[:4] for r in found), key=str) == want
+    near = near_by_brute_force(docs, items)
+    assert sorted(((r.doc_id, r.n_words, r.near_items) for r in found), key=str) == near
+    assert all(set(r["items"]) <= set(r.near_items) for r in found)
     assert sum(n_hit > 0 for _, _, n_hit, _ in want) > 20
-    monkeypatch.setattr(d, "SENT_ROWS", 0)  # a benchmark too large to send to all executors or to look for at once
+    monkeypatch.setattr(d, "SENT_BYTES", 0)  # a benchmark too large to send to all executors or to look for at once
     monkeypatch.setattr(d, "WORDS_PER_SCAN", 30)
-    assert sorted((tuple(r) for r in d.contamination(docs_df, items_df).collect()), key=str) == want
+    found = d.contamination(docs_df, items_df).collect()
+    assert sorted((tuple(r)[:4] for r in found), key=str) == want
+    assert sorted(((r.doc_id, r.n_words, r.near_items) for r in found), key=str) == near
 
 
 def test_empty_tables(spark):
@@ -69,13 +92,11 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "clean"), (None, "clean too"), (2, None), (None, None)], key=str)
 
 
-def test_rare_words_near_their_place(spark):
-    items = spark.createDataFrame([(1, "alpha the beta")], "item_id int, text string")
-    rows = [(1, "alpha the beta the"), (2, "alpha the the beta"), (3, "beta the the the the the alpha"), (4, "alpha the")]
-    texts = spark.createDataFrame(rows, "key int, text string").select("key", d.words_of(F.col("text")).alias("words"))
-    phrases = d.benchmark_phrases(items, "item_id", "text", 10)
-    rare = d.rarest_words(texts, phrases)
-    index = d.build_index(texts, rare, 9)
-    assert [r.key for r in d.phrase_matches(index, phrases, rare, 9).collect()] == [1]
-    assert sorted(r.key for r in d.proximity_matches(index, rare, 1).collect()) == [1, 2]
-    assert sorted(r.key for r in d.proximity_matches(index, rare, 8).collect()) == [1, 2, 3]
+def test_changed_passages_are_near(spark):
+    passage = [f"w{i}" for i in range(15)]
+    changed, moved, cut = passage[:7] + ["new"] + passage[8:], passage[5:] + passage[:5], passage[:6]
+    rows = [(i, " ".join(["so", *words, "on"])) for i, words in enumerate([passage, changed, moved, cut])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    items = spark.createDataFrame([(1, " ".join(passage)), (2, "unseen words only"), (3, "w1 unseen w2")], "item_id int, text string")
+    found = {r.doc_id: (r.n_hit, r["items"], r.near_items) for r in d.contamination(docs, items).collect()}
+    assert found == {0: (15, ["1"], ["1"]), 1: (0, [], ["1"]), 2: (10, ["1"], ["1"]), 3: (0, [], [])}
