@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alertwell.llm.byte_bpe import ByteBpe, PieceIds
-from alertwell.llm.tables import free_name, share_tokenizer
+from alertwell.llm.tables import free_name, share_tokenizer, until_done
 from alertwell.llm.words import remember
 
 KNOWN_PAIRS = 1_000_000  # rows of the pair table kept before it starts anew; bounds memory only
@@ -169,25 +169,35 @@ def decoder(tokenizer: str) -> Decoder:
     return remember(("decoder", tokenizer), lambda: Decoder(ByteBpe.parse(tokenizer)))
 
 
-def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode_texts(
+    df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids", exact_col: str | None = None
+) -> DataFrame:
     """Adds ``ids_col``: the text's token ids as little-endian unsigned 32-bit binary.
 
     The ids are those of the ``tokenizers`` library without added special
     tokens; special strings inside a text count as their special token. A null
     or empty text has no ids (empty binary). An existing ``ids_col`` is
     replaced; every other column and every row passes through, in one narrow
-    job over whole texts.
+    job over whole texts. With ``exact_col``, the same worker decodes the ids
+    again and that column says whether they give the text back.
     """
     shared = share_tokenizer(df, tokenizer_file)
-    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() != ids_col.lower()]
+    added = [T.StructField(ids_col, T.BinaryType())] + ([T.StructField(exact_col, T.BooleanType())] if exact_col else [])
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in {a.name.lower() for a in added}]
     source = free_name(df.columns, "source_text")
-    schema = T.StructType([*df.select(*kept).schema.fields, T.StructField(ids_col, T.BinaryType())])
+    schema = T.StructType([*df.select(*kept).schema.fields, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(shared.value)
-        for batch in batches:
-            ids = [encoder.encode_text(t.as_py() or "") for t in batch.column(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.binary())], names=schema.names)
+        table = Decoder(encoder.bpe) if exact_col else None
+        for batch in until_done(batches):
+            texts = batch.column(batch.num_columns - 1)
+            ids = [encoder.encode_text(t.as_py() or "") for t in texts]
+            new = [pa.array(ids, pa.binary())]
+            if table:
+                exact = (table.decode(np.frombuffer(i, dtype="<u4")) == (t.as_py() or "").encode() for i, t in zip(ids, texts))
+                new.append(pa.array(exact, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=schema.names)
 
     return df.select(*kept, F.col(f"`{text_col}`").alias(source)).mapInArrow(run, schema)
 
@@ -204,7 +214,7 @@ def decode_ids(df: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = decoder(shared.value)
-        for batch in batches:
+        for batch in until_done(batches):
             texts = [
                 table.decode(np.frombuffer(b.as_py() or b"", dtype="<u4")).decode("utf-8", "replace")
                 for b in batch.column(batch.num_columns - 1)

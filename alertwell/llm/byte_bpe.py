@@ -108,24 +108,22 @@ class PieceIds(dict):
     """
 
     def __init__(self, bpe: ByteBpe, encode_word: Callable[[str], bytes]):
-        super().__init__()
+        super().__init__({s: i.to_bytes(4, "little") for s, i in bpe.specials.items()})
         self.bpe = bpe
         self.encode_word = encode_word
-        self.words = {s: i.to_bytes(4, "little") for s, i in bpe.specials.items()}
 
     def __missing__(self, piece: str) -> bytes:
-        words = [piece] if piece in self.bpe.specials else self.bpe.split(piece)
-        out = b"".join(map(self._word, words))
+        out = b"".join(map(self._word, self.bpe.split(piece)))
         if len(self) < KNOWN_PIECES:
             self[piece] = out
         return out
 
     def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
+        ids = self.get(word)  # a pre-token is also the only one of the piece that it makes alone
         if ids is None:
             ids = self.encode_word(word)
-            if len(self.words) < KNOWN_PIECES:
-                self.words[word] = ids
+            if len(self) < KNOWN_PIECES:
+                self[word] = ids
         return ids
 
     def encode_text(self, text: str) -> bytes:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alertwell.llm.tables import free_name, prepare_workers
+from alertwell.llm.tables import free_name, prepare_workers, until_done
 from alertwell.llm.words import mix
 
 SLOTS = 1 << 22
@@ -99,7 +99,7 @@ def with_scores(df: DataFrame, model: dict[int, float], features: Features, text
             total = float(weights[np.unique(slots[weights[slots] != 0])].sum())
             return float(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
-        for batch in batches:
+        for batch in until_done(batches):
             scores = [score(t.as_py() or "") for t in batch.column(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names=schema.names)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertwell.llm.hashed_linear import learn, slots_of, with_scores
-from alertwell.llm.tables import prepare_workers
+from alertwell.llm.tables import prepare_workers, until_done
 from alertwell.llm.words import WordCodes, remember
 
 TRAINING_TEXTS = 12_000
@@ -123,7 +123,7 @@ def train_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in until_done(batches):
             texts, wanted = batch["text"].to_pylist(), batch["example"].to_pylist()
             coded = list(map(codes_of, texts))
             found = [np.unique(slots(codes)).tobytes() if w else None for codes, w in zip(coded, wanted)]

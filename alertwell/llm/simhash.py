@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alertwell.llm.tables import free_name, prepare_workers
+from alertwell.llm.tables import free_name, prepare_workers, until_done
 from alertwell.operators.components import component_labels
 from alertwell.session import state_root
 
@@ -61,7 +61,7 @@ def with_fingerprints(df: DataFrame, text_col: str = "text", out: str = "fingerp
     schema = T.StructType([*df.select(*kept).schema.fields, T.StructField(out, T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in until_done(batches):
             prints = np.array([fingerprint(t.as_py() or "", shingle_words) for t in batch.column(batch.num_columns - 1)], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(prints.view(np.int64))], names=schema.names)
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,12 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
+def until_done(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches; after the last one the worker, which may idle from then on, returns the memory they took."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def share_tokenizer(df: DataFrame, tokenizer_file: str) -> Broadcast:
     """The file's text (a few megabytes at most) on every executor; the driver alone reads the file."""
     prepare_workers(df.sparkSession)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertwell.llm.hashed_linear import learn, slots_of, with_scores
-from alertwell.llm.tables import prepare_workers
+from alertwell.llm.tables import prepare_workers, until_done
 from alertwell.llm.words import WordCodes, remember
 
 TRAINING_TEXTS = 12_000
@@ -62,7 +62,7 @@ def train_toxicity(
     texts = docs.select(key.alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in until_done(batches):
             found = [np.unique(features(t.as_py())).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], pa.array(found, pa.binary())], names=["id", "label", "slots"])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertwell.llm.backtracking_bpe import decode_ids, encode_texts
+from alertwell.llm.backtracking_bpe import encode_texts
 from alertwell.llm.decontaminate import drop_contaminated
 from alertwell.llm.quality import score_quality, train_quality
 from alertwell.llm.queries import tokenizer_path
@@ -45,12 +45,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ids, their number, and whether decoding gives the text back."""
-    decoded = free_name(docs.columns, "decoded_text")
-    encoded = decode_ids(encode_texts(docs, tokenizer_path()), tokenizer_path(), text_col=decoded)
-    return encoded.select(
-        *docs.columns, "token_ids", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-        (F.col(decoded) == F.coalesce("text", F.lit(""))).alias("decodes_exactly"),
-    )
+    encoded = encode_texts(docs, tokenizer_path(), exact_col="decodes_exactly")
+    return encoded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))
 
 
 STAGES = [

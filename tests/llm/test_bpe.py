@@ -51,6 +51,12 @@ def test_cut_ids_decode_with_replacement_characters(spark, library):
     assert got == {n: library.decode(ids[:n], skip_special_tokens=False) for n in range(len(ids) + 1)} | {99: ""}
 
 
+def test_texts_that_decode_exactly(spark):
+    docs = spark.createDataFrame([(1, "Ünï\n  codé 7"), (2, None), (3, "")], "doc_id int, text string")
+    got = encode_texts(docs, FILE, exact_col="same")
+    assert got.columns == ["doc_id", "text", "token_ids", "same"] and [r.same for r in got.collect()] == [True] * 3
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "token_ids int, text string")
     assert encode_texts(df, FILE).dtypes == [("text", "string"), ("token_ids", "binary")]
