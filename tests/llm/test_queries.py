@@ -75,7 +75,9 @@ def test_benchmark_report_agrees_with_a_search_of_every_window(spark, folder):
                     items |= windows[window]
         named = sorted(str(i) for i in items if i is not None)
         want.append((doc_id, len(found), len(hit), len(named), sha(",".join(named).encode()), bool(hit)))
-    assert sorted(map(tuple, queries.benchmark_contamination(spark, folder).collect())) == sorted(want)
+    got = queries.benchmark_contamination(spark, folder).collect()
+    assert sorted(tuple(row)[:6] for row in got) == sorted(want)
+    assert all(len(row.near_items) >= row.n_items for row in got)  # a whole passage is also a near one
 
 
 def test_simhash_report_agrees_with_a_comparison_of_all_fingerprints(spark, folder):
