@@ -28,6 +28,7 @@ from alertwell.llm.tables import free_name, share_tokenizer, until_done
 from alertwell.llm.words import remember
 
 KNOWN_PAIRS = 1_000_000  # rows of the pair table kept before it starts anew; bounds memory only
+DECODED_AT_ONCE = 65_536  # ids decoded in one step; the step's arrays take many times the text's size
 
 
 class Encoder:
@@ -146,6 +147,9 @@ class Decoder:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the ids, joined; ids outside the vocabulary have none."""
+        return b"".join(self._bytes_of(ids[i : i + DECODED_AT_ONCE]) for i in range(0, len(ids), DECODED_AT_ONCE))
+
+    def _bytes_of(self, ids: np.ndarray) -> bytes:
         ids = ids[ids < len(self.offsets) - 1]
         start, size = self.offsets[ids], self.offsets[ids + np.uint32(1)] - self.offsets[ids]
         ends = np.cumsum(size)

@@ -28,6 +28,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Lets Python workers import this package, and keeps their batches of long texts small."""
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def until_done(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 TEXTS = [
     None, "", " ", "\n", "a", "Hello  world\n\n it's  ", "x <|endoftext|> y<|endoftext|>", "<|endoftext|>", "a" * 3000,
     " " * 500 + "x", "é€𝄞 für l'été\t\tniño", "\x1c\x1d \x85　z", "it'll\n\nGo\n \nnow 123 ½ ３", "ab" * 999 + "\n",
-    "one two\nthree.\nFour, five ", "\n lead", "don't!'s ''s",
+    "one two\nthree.\nFour, five ", "\n lead", "don't!'s ''s", "é€𝄞 7x\n" * 15_000,
 ]
 
 
