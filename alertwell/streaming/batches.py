@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+LEAST_STORES = 16  # leaves room for a cluster that grows after the first start
+
+
+@contextmanager
+def few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Gives stateful queries started inside about one state store per core.
+
+    Every micro-batch opens and commits files for each store, even one without
+    news, so that the usual 200 shuffle partitions cost more than the messages.
+    The number is fixed by a query's first start and kept in its checkpoint.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), max(LEAST_STORES, spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
 def apply_each_batch(
     stream: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alertwell.operators.envelope import hour_floor
 from alertwell.sources.log import is_valid
+from alertwell.streaming.batches import few_state_stores
 
 
 def key_counts(messages: DataFrame, topics: list[str]) -> DataFrame:
@@ -27,7 +28,8 @@ def key_counts(messages: DataFrame, topics: list[str]) -> DataFrame:
 def start_hourly_rates(stream: DataFrame, topics: list[str], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Starts the rate stream, whose counts are kept under ``checkpoint``."""
     counts = key_counts(stream, topics).writeStream.outputMode("update").format("noop")
-    return counts.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    with few_state_stores(stream.sparkSession):
+        return counts.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def hourly_rates(spark: SparkSession, checkpoint: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from alertwell.config import MESSAGE_SCHEMA
 from alertwell.plans.common import log_of, topics_of
 from alertwell.sources.log import stream_log
 from alertwell.streaming.rates import hourly_rates, start_hourly_rates
@@ -21,3 +24,22 @@ def test_state_has_one_row_for_each_group(spark, sf0001, scratch):
     assert want and bag(hourly_rates(spark, f"{scratch}/checkpoint").collect()) == bag(want)
     state = spark.read.format("statestore").load(f"{scratch}/checkpoint")
     assert state.count() == con.execute(f"""SELECT count(*) FROM (SELECT DISTINCT topic, date_trunc('hour', "timestamp"), key {groups})""").fetchone()[0]
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        pytest.param(lambda stream, work: start_hourly_rates(stream, ["t"], f"{work}/checkpoint"), id="rates"),
+    ],
+)
+def test_state_stores_follow_the_cores_not_the_shuffle_partitions(spark, scratch, start):
+    spark.createDataFrame([(None, None, "t", 0, 0, None, 0, "lost")], MESSAGE_SCHEMA).write.parquet(f"{scratch}/log")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start(stream_log(spark, f"{scratch}/log"), scratch).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = spark.read.format("state-metadata").load(f"{scratch}/checkpoint").select("numPartitions").collect()
+    assert stores and all(r.numPartitions == 16 for r in stores)
