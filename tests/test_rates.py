@@ -7,6 +7,7 @@ import pytest
 from alertwell.config import MESSAGE_SCHEMA
 from alertwell.plans.common import log_of, topics_of
 from alertwell.sources.log import stream_log
+from alertwell.streaming.objects import start_object_table
 from alertwell.streaming.rates import hourly_rates, start_hourly_rates
 from tests.util import bag, duck
 
@@ -30,6 +31,7 @@ def test_state_has_one_row_for_each_group(spark, sf0001, scratch):
     "start",
     [
         pytest.param(lambda stream, work: start_hourly_rates(stream, ["t"], f"{work}/checkpoint"), id="rates"),
+        pytest.param(lambda stream, work: start_object_table(stream, ["t"], f"{work}/checkpoint"), id="objects"),
     ],
 )
 def test_state_stores_follow_the_cores_not_the_shuffle_partitions(spark, scratch, start):
