@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from alertwell.operators.decode import decode_packets
 from alertwell.plans.common import struct_of
 from alertwell.sources.log import subscribed, valid_messages
-from alertwell.streaming.batches import apply_each_batch
+from alertwell.streaming.batches import apply_each_batch, few_state_stores
 
 PAYLOAD = "alert_id bigint, object_id string, candidate struct<jd:double,band:string,mag:float>"
 KEPT = "alert_ids array<long>, jds array<double>, mags array<double>"
@@ -79,7 +79,8 @@ def start_outbursts(stream: DataFrame, topics: list[str], sink: str, checkpoint:
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
 
-    return apply_each_batch(changed_reports(known), checkpoint, write, trigger, output_mode="update")
+    with few_state_stores(stream.sparkSession):
+        return apply_each_batch(changed_reports(known), checkpoint, write, trigger, output_mode="update")
 
 
 def outbursts(spark: SparkSession, sink: str) -> DataFrame:

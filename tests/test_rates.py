@@ -8,6 +8,7 @@ from alertwell.config import MESSAGE_SCHEMA
 from alertwell.plans.common import log_of, topics_of
 from alertwell.sources.log import stream_log
 from alertwell.streaming.objects import start_object_table
+from alertwell.streaming.outbursts import start_outbursts
 from alertwell.streaming.rates import hourly_rates, start_hourly_rates
 from tests.util import bag, duck
 
@@ -32,6 +33,7 @@ def test_state_has_one_row_for_each_group(spark, sf0001, scratch):
     [
         pytest.param(lambda stream, work: start_hourly_rates(stream, ["t"], f"{work}/checkpoint"), id="rates"),
         pytest.param(lambda stream, work: start_object_table(stream, ["t"], f"{work}/checkpoint"), id="objects"),
+        pytest.param(lambda stream, work: start_outbursts(stream, ["t"], f"{work}/sink", f"{work}/checkpoint"), id="outbursts"),
     ],
 )
 def test_state_stores_follow_the_cores_not_the_shuffle_partitions(spark, scratch, start):
