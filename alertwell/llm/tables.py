@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from alertwell.session import ship_package
+from alertwell.session import prepare_workers
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,13 +24,6 @@ def free_name(taken: Iterable[str], wanted: str) -> str:
     return wanted
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Lets Python workers import this package, and keeps their batches of long texts small."""
-    ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
-
-
 def until_done(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's batches; after the last one the worker, which may idle from then on, returns the memory they took."""
     yield from batches

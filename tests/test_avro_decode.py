@@ -11,6 +11,7 @@ import datetime as dt
 import decimal
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -201,3 +202,16 @@ def test_decode_is_a_narrow_job(spark, scratch):
     assert "Exchange" not in plan
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
     assert os.path.isdir(folder)
+
+
+def test_workers_get_large_packets_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    packets = spark.range(0, 12, 1, 1).select(F.expr("CAST(repeat('x', 1000000) AS BINARY)").alias("value"))
+    decode_packets(packets, T.StructType([T.StructField("n", T.LongType())]))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    rows = [r.rows for r in packets.mapInArrow(sizes, "rows bigint").collect()]
+    assert sum(rows) == 12 and max(rows) <= 5
