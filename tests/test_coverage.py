@@ -9,7 +9,7 @@ from alertwell.operators.coverage import cover, covered_parts, measure_coverage,
 from alertwell.plans import ingest
 from alertwell.plans.common import log_of, topics_of
 from alertwell.plans.lake import Lake
-from alertwell.sources.log import kafka_range
+from alertwell.sources.log import in_ranges, kafka_range
 
 ROWS = "topic string, partition int, offset long"
 
@@ -53,6 +53,13 @@ def test_rows_outside_all_ranges_are_not_read(spark, tmp_path):
     assert rows_in_ranges(table, ranges).count() == 102
 
 
+def test_ranges_of_many_log_partitions(spark):
+    log = spark.range(6000).selectExpr("'a' AS topic", "CAST(id % 2000 AS int) AS partition", "id DIV 2000 AS offset")
+    ranges = [("a", p, 1, 2) for p in range(1500)] + [("a", 7, 0, 2), ("a", 8, None, None), ("b", 9, 0, 9)]
+    got = sorted((r.partition, r.offset) for r in in_ranges(log, ranges).collect())
+    assert got == sorted([(p, 1) for p in range(1500)] + [(7, 0), (8, 0), (8, 2)])
+
+
 def test_new_messages_are_published_without_reading_the_table(spark, sf0001, monkeypatch):
     lake, topics = Lake.fresh(spark, "unread_table"), topics_of(spark, sf0001, "ztf")
     log = log_of(spark, sf0001)
