@@ -60,6 +60,12 @@ def test_ranges_of_many_log_partitions(spark):
     assert got == sorted([(p, 1) for p in range(1500)] + [(7, 0), (8, 0), (8, 2)])
 
 
+def test_unread_messages_of_many_log_partitions(spark):
+    log = spark.range(6000).selectExpr("'a' AS topic", "CAST(id % 2000 AS int) AS partition", "id DIV 2000 AS offset")
+    unread = ingest.after_positions(log, [("a", p, 2) for p in range(1500)])
+    assert sorted((r.partition, r.offset) for r in unread.collect()) == sorted([(p, 2) for p in range(1500)] + [(p, o) for p in range(1500, 2000) for o in range(3)])
+
+
 def test_new_messages_are_published_without_reading_the_table(spark, sf0001, monkeypatch):
     lake, topics = Lake.fresh(spark, "unread_table"), topics_of(spark, sf0001, "ztf")
     log = log_of(spark, sf0001)
