@@ -66,6 +66,12 @@ def test_unread_messages_of_many_log_partitions(spark):
     assert sorted((r.partition, r.offset) for r in unread.collect()) == sorted([(p, 2) for p in range(1500)] + [(p, o) for p in range(1500, 2000) for o in range(3)])
 
 
+def test_staged_rows_of_many_runs(spark):
+    stage = spark.range(3000).selectExpr("concat('run', id DIV 2) AS ingest_run", "id % 2 AS ingest_part")
+    chosen = ingest.staged_rows(stage, [(f"run{i}", 1) for i in range(1000)])
+    assert chosen.count() == 1000 and chosen.where("ingest_part = 0").count() == 0
+
+
 def test_new_messages_are_published_without_reading_the_table(spark, sf0001, monkeypatch):
     lake, topics = Lake.fresh(spark, "unread_table"), topics_of(spark, sf0001, "ztf")
     log = log_of(spark, sf0001)
