document_toxicity: look up each distinct word once per group of texts

Symptom: scoring spends nearly all its CPU time in Python, 331 of 350 CPU seconds per GB at 0.51 GB of input.
Evidence: the scoring stage took 153 s of task time; profiled alone, finding words by regular expression and two dictionary lookups per word were about two thirds of the feature code.
Fix: Arrow splits texts at white space and encodes the distinct pieces, so words are found and hashed once per piece in groups of about a million characters; slots and scores stay the same.
Effect: at 0.6 GB of input CPU 379 -> 276 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2501 -> 1605 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 62 -> 33 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 208 -> 177 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -26,7 +26,7 @@ ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
 EPOCHS = 5
 LEAST_TEXTS = 5  # training texts that a feature must occur in
 
-Features = Callable[[str], np.ndarray]
+Features = Callable[[list[str]], Iterable[np.ndarray]]  # the slots of each text
 
 
 def slots_of(kinds: list[np.ndarray]) -> np.ndarray:
@@ -94,13 +94,13 @@ def with_scores(df: DataFrame, model: dict[int, float], features: Features, text
         weights = np.zeros(SLOTS, dtype=np.float32)
         weights[list(shared.value.keys())] = list(shared.value.values())
 
-        def score(text: str) -> float:
-            slots = features(text)
+        def score(slots: np.ndarray) -> float:
             total = float(weights[np.unique(slots[weights[slots] != 0])].sum())
             return float(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
         for batch in until_done(batches):
-            scores = [score(t.as_py() or "") for t in batch.column(batch.num_columns - 1)]
+            texts = [text or "" for text in batch.column(batch.num_columns - 1).to_pylist()]
+            scores = [score(slots) for slots in features(texts)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names=schema.names)
 
     return df.select(*kept, F.col(f"`{text_col}`").alias(source)).mapInArrow(run, schema)

@@ -81,9 +81,9 @@ def slots(codes: np.ndarray) -> np.ndarray:
     return slots_of([shapes.astype(np.uint64) << np.uint64(8) | size.astype(np.uint64), repeats])
 
 
-def features(text: str) -> np.ndarray:
-    """The slots of a text."""
-    return slots(codes_of(text))
+def features(texts: list[str]) -> Iterator[np.ndarray]:
+    """The slots of each text."""
+    return (slots(codes_of(text)) for text in texts)
 
 
 def bad_likelihoods(patterns: dict[int, int]) -> dict[int, float]:

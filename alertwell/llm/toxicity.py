@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate, groupby, pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,23 +24,43 @@ from alertwell.llm.words import WordCodes, remember
 
 TRAINING_TEXTS = 12_000
 UNKNOWN = -2.0  # log-odds of a text that no label tells anything about: toxic in about one of eight cases
+TOGETHER = 1 << 20  # characters of texts whose words are looked up together; bounds memory
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def _codes() -> tuple[WordCodes, WordCodes]:
-    """Codes of words, and of their first four and first six letters."""
-    return (
-        WordCodes(lambda word: crc32(word.encode())),
-        WordCodes(lambda word: crc32(word[:4].encode()) << 32 | crc32(word[:6].encode())),
-    )
+def _stem_codes() -> WordCodes:
+    """Codes of stems of up to six letters, and of their first four."""
+    return WordCodes(lambda stem: crc32(stem[:4].encode()) << 32 | crc32(stem.encode()))
+
 
+def words_of(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The lower-case words of some texts, the place in them of every word that occurs, and where each text's places end.
 
-def features(text: str) -> np.ndarray:
-    """The slots of a text's features, unsorted and with repeats."""
-    found = LETTERS.findall(text.lower())
-    words, stems = (codes.of(found) for codes in remember("toxicity", _codes))
-    ahead = words * np.uint64(0x100000001B3)
-    return slots_of([words, stems >> np.uint64(32), stems & np.uint64(0xFFFFFFFF), ahead[:-1] + words[1:], ahead[:-2] + words[2:]])
+    No word goes across white space, so words are only looked for once in each
+    distinct piece between white space. The ends begin with a zero.
+    """
+    pieces = pc.utf8_split_whitespace(pa.array([text.lower() for text in texts], pa.large_string()))
+    distinct = pieces.flatten().dictionary_encode()
+    words, ends = [], [0]
+    for piece in distinct.dictionary.to_numpy(zero_copy_only=False):
+        words += [piece] if piece.isalpha() else LETTERS.findall(piece)
+        ends.append(len(words))
+    places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.arange(len(words), dtype=np.int32)))
+    occurring = places.take(distinct.indices)
+    return words, occurring.flatten().to_numpy(), occurring.offsets.to_numpy()[pieces.offsets.to_numpy()]
+
+
+def features(texts: list[str]) -> Iterator[np.ndarray]:
+    """The slots of each text's features, unsorted and with repeats."""
+    read = accumulate(map(len, texts))
+    for _, group in groupby(zip(read, texts), lambda text: text[0] // TOGETHER):
+        found, places, ends = words_of([text for _, text in group])
+        word_codes = np.array([crc32(word.encode()) for word in found], dtype=np.uint64)
+        stem_codes = remember("toxicity", _stem_codes).of([word[:6] for word in found])
+        for start, end in pairwise(ends):
+            words, stems = word_codes[places[start:end]], stem_codes[places[start:end]]
+            ahead = words * np.uint64(0x100000001B3)
+            yield slots_of([words, stems >> np.uint64(32), stems & np.uint64(0xFFFFFFFF), ahead[:-1] + words[1:], ahead[:-2] + words[2:]])
 
 
 def train_toxicity(
@@ -63,7 +85,7 @@ def train_toxicity(
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in until_done(batches):
-            found = [np.unique(features(t.as_py())).tobytes() for t in batch["text"]]
+            found = [np.unique(of_text).tobytes() for of_text in features(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], pa.array(found, pa.binary())], names=["id", "label", "slots"])
 
     id_type = docs.schema[id_col].dataType.simpleString()

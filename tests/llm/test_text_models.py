@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import sys
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from alertwell.llm.quality import bad_likelihoods, chosen_up_to, codes_of, score_quality, train_quality, votes
 from alertwell.llm.queries import document_quality, document_toxicity
-from alertwell.llm.toxicity import score_toxicity, train_toxicity
+from alertwell.llm.toxicity import LETTERS, features, score_toxicity, train_toxicity, words_of
 from corpus_pipeline import drop_toxic
 
 
@@ -23,6 +26,23 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert row.right > 0.96 and row.found > 0.8 and row.wrong < 0.01
 
 
+def test_words_are_looked_for_once_in_each_distinct_piece():
+    found, places, ends = words_of(["To be, or not to be"] * 50)
+    assert found == ["to", "be", "or", "not", "be"]  # "be," and "be" are two pieces
+    assert places.tolist() == [0, 1, 2, 3, 0, 4] * 50 and ends.tolist() == list(range(0, 301, 6))
+
+
+def test_words_are_those_of_the_whole_text_whatever_divides_them():
+    between = "".join(f"bΑΣ{chr(c)}Σa " for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    texts = ["", " \n", "don't stop2go snake_case ½ x² İstanbul ΟΔΟΣ", between, "...", "天气很好。 去公园", "one"]
+    found, places, ends = words_of(texts)
+    for text, (start, end) in zip(texts, pairwise(ends), strict=True):
+        assert [found[place] for place in places[start:end]] == LETTERS.findall(text.lower())
+    assert [len(slots) for slots in features(["", "one", "one two", "one two one"])] == [1, 4, 8, 13]
+    assert [len(slots) for slots in features(["one " * 300_000, "", "one two"] * 2)] == [5 * 300_000 - 2, 1, 8] * 2
+    assert list(features([])) == []
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
